@@ -86,7 +86,7 @@ arr AS (
   FROM rj),
 els AS (SELECT request_id, response, from_json(a, '["json"]') AS l FROM arr WHERE a IS NOT NULL),
 ex AS (SELECT request_id, response, unnest(l) AS e, generate_subscripts(l, 1) AS pos FROM els),
-dets AS (
+raw_dets AS (
   SELECT request_id, response, pos,
          struct_pack(
            class_id := coalesce(TRY_CAST(json_extract_string(e, '$.class_id') AS INTEGER),
@@ -99,7 +99,7 @@ dets AS (
                         THEN list_transform(from_json(json_extract(e, '$.bbox'), '["json"]'),
                                             lambda x: TRY_CAST(json_extract_string(x, '$') AS DOUBLE)) END) AS d
   FROM ex WHERE json_type(e) = 'OBJECT'),
-agg AS (SELECT request_id, response, list(d ORDER BY pos) AS detections FROM dets GROUP BY request_id, response),
+agg AS (SELECT request_id, response, list(d ORDER BY pos) AS detections FROM raw_dets GROUP BY request_id, response),
 normalized AS (
   SELECT r.request_id, r.response, coalesce(a.detections, []) AS detections, CAST(len(coalesce(a.detections, [])) AS INTEGER) AS n
   FROM resp r LEFT JOIN agg a ON a.request_id = r.request_id AND a.response = r.response)"""
@@ -119,7 +119,7 @@ answered AS (
                    AND json_type(CAST(c.response AS JSON), '$.error') IS NOT NULL THEN 500
               ELSE v.status END AS final_status
   FROM validated v LEFT JOIN chosen c USING (request_id)),
-kept AS (
+kept_dets AS (
   SELECT a.request_id, a.received_at, a.final_status AS status, a.source, a.threshold,
          CASE WHEN a.final_status = 200 THEN list_filter(n.detections, lambda d: d.confidence >= a.threshold) END AS kept
   FROM answered a LEFT JOIN normalized n ON n.request_id = a.request_id AND n.response = a.response),
@@ -133,7 +133,7 @@ scored AS (
                      lambda nm: CAST(len(list_filter(kept, lambda d: d.class_name = nm)) AS VARCHAR) || ' ' || nm), ', ')
                    || ' con confianza >' || printf('%.1f', threshold) END AS summary,
          kept AS detections
-  FROM kept)"""
+  FROM kept_dets)"""
 
 REQUEST_SCORING = "WITH " + SCORED + """
 SELECT request_id, status, source, threshold, count, summary, detections FROM scored"""
