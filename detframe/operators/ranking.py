@@ -47,3 +47,22 @@ def split_ids(ids: DataFrame, id_col: str = "image_id", fraction: float = 0.8, s
     ranked = seeded_rank(ids, id_col, f"{seed}:")
     n_train = F.floor(F.col("total") * F.lit(fraction))
     return ranked.select(id_col, F.when(F.col("rank") <= n_train, "train").otherwise("val").alias("split"))
+
+
+def ordered_rank(df: DataFrame, part: str, order: str, buckets: int = 4096) -> DataFrame:
+    """Add ``rank``: 1-based position by a numeric ``order`` within each ``part``.
+
+    Values are cut into ``buckets`` equal-width ranges per part; each range is
+    ranked in its own task, and per-range counts (at most parts x buckets
+    rows) give the offsets, so no part is sorted in a single task.
+    """
+    stats = df.groupBy(part).agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+    span = (F.col("_hi") - F.col("_lo")).cast("double")
+    bucket = F.when(span > 0, F.least(F.lit(buckets - 1), F.floor((F.col(order) - F.col("_lo")).cast("double") / span * buckets)))
+    tagged = df.join(stats, part).withColumn("_bucket", F.coalesce(bucket, F.lit(0)).cast("int")).drop("_lo", "_hi")
+    counts = tagged.groupBy(part, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(part, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy(part, "_bucket").orderBy(order))
+    ranked = tagged.withColumn("_local", local).join(offsets, [part, "_bucket"])
+    return ranked.withColumn("rank", (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_bucket", "_local", "_offset")
