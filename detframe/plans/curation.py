@@ -142,3 +142,16 @@ def approx_images_per_class(spark: SparkSession, root: str) -> DataFrame:
 
 def box_area_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return profiling.box_area_quantiles(curated(spark, root))
+
+
+def upsert_annotations(spark: SparkSession, current: DataFrame, increment: DataFrame, table_root: str) -> DataFrame:
+    """Create the bucketed curated table from ``current``, then merge ``increment`` into it.
+
+    Every image present in the increment ends up with exactly the increment's
+    rows; all other images keep their rows.  See ``sources.versioned``.
+    """
+    from detframe.schemas import ANNOTATION_SCHEMA
+    from detframe.sources import versioned
+
+    versioned.create(current.select(*ann.ANNOTATION_COLUMNS), table_root)
+    return versioned.replace_images(spark, table_root, increment.select(*ann.ANNOTATION_COLUMNS), ANNOTATION_SCHEMA)
