@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from detframe.operators.spatial import iou, overlap_candidates
+from detframe.session import checkpoint
 
 IOU_THRESHOLDS = [round(0.5 + 0.05 * i, 2) for i in range(10)]
 SWEEP_THRESHOLDS = [(25 + 5 * i) / 100 for i in range(15)]
@@ -212,23 +213,30 @@ CLAIM_SCHEMA = T.StructType([
 ])
 
 
-def _greedy_claims(pdf):
-    """Within one item, detections in confidence order take their best unclaimed box."""
+def _greedy_claims(batches):
+    """Greedy claims over candidate pairs sorted by (request, confidence desc, pos, IoU desc, box).
+
+    Rows of one request arrive together and in that order, so walking them
+    once gives each detection, in confidence order, its best box not yet
+    taken; only the current request's taken boxes are held in memory.
+    """
     import pandas as pd
 
-    pdf = pdf.sort_values(["confidence", "pos", "iou", "t_x1", "t_y1", "t_x2", "t_y2", "t_class"],
-                          ascending=[False, True, False, True, True, True, True, True], kind="mergesort")
-    taken, done, out = set(), set(), []
-    for row in pdf.itertuples(index=False):
-        if row.pos in done:
-            continue
-        box = (row.t_x1, row.t_y1, row.t_x2, row.t_y2, row.t_class)
-        if box in taken:
-            continue
-        taken.add(box)
-        done.add(row.pos)
-        out.append((row.request_id, row.pos, *box, row.class_name))
-    return pd.DataFrame(out, columns=[f.name for f in CLAIM_SCHEMA.fields])
+    current, taken, done = None, set(), set()
+    for pdf in batches:
+        out = []
+        for row in pdf.itertuples(index=False):
+            if row.request_id != current:
+                current, taken, done = row.request_id, set(), set()
+            if row.pos in done:
+                continue
+            box = (row.t_x1, row.t_y1, row.t_x2, row.t_y2, row.t_class)
+            if box in taken:
+                continue
+            taken.add(box)
+            done.add(row.pos)
+            out.append((row.request_id, row.pos, *box, row.class_name))
+        yield pd.DataFrame(out, columns=[f.name for f in CLAIM_SCHEMA.fields])
 
 
 def confusion_matrix(dets: DataFrame, item_truth_boxes: DataFrame, truth: DataFrame, iou_threshold: float = 0.5) -> DataFrame:
@@ -236,12 +244,13 @@ def confusion_matrix(dets: DataFrame, item_truth_boxes: DataFrame, truth: DataFr
 
     Matching ignores class and is greedy per item: each detection, by
     confidence, takes its highest-IoU box not yet taken.  Only pairs at or
-    above the IoU threshold enter the per-item step, so each group holds one
-    request's candidate pairs, never an image's whole truth.
+    above the IoU threshold enter the greedy step, which streams through each
+    partition sorted by request, holding one request's taken boxes at a time.
     """
     pairs = candidate_pairs(dets, truth, by_class=False).where(F.col("iou") >= iou_threshold)
-    claims = pairs.select("request_id", "pos", "confidence", "iou", *TRUTH_ID, "t_class", "class_name").groupBy(
-        "request_id").applyInPandas(_greedy_claims, CLAIM_SCHEMA)
+    ordered = pairs.select("request_id", "pos", "confidence", "iou", *TRUTH_ID, "t_class", "class_name").repartition(
+        "request_id").sortWithinPartitions("request_id", F.desc("confidence"), "pos", F.desc("iou"), *TRUTH_ID, "t_class")
+    claims = checkpoint(ordered.mapInPandas(_greedy_claims, CLAIM_SCHEMA))
     matched = claims.groupBy(F.col("t_class").alias("true_class"), F.col("class_name").alias("predicted_class")).agg(
         F.count(F.lit(1)).alias("n"))
     unclaimed = item_truth_boxes.join(claims.select("request_id", *TRUTH_ID, F.col("t_class").alias("class_name")),

@@ -16,6 +16,7 @@ from detframe.operators import evaluation as ev
 from detframe.plans import serving
 from detframe.plans.curation import curated
 from detframe.schemas import DETECTION_CLASSES
+from detframe.session import checkpoint
 from detframe.sources import tables
 
 ITEM_KEY = r"^incoming/([^/]+)\.png$"
@@ -39,27 +40,41 @@ def detections_of(items: DataFrame, classes: list[str] | None = None) -> DataFra
 
 
 def truth_of(annotations: DataFrame) -> DataFrame:
-    """Distinct curated boxes per image and class, with an occlusion level."""
-    boxed = annotations.where(F.col("x1").isNotNull() & F.col("y1").isNotNull() & F.col("x2").isNotNull() & F.col("y2").isNotNull())
-    return boxed.groupBy(
+    """Distinct curated boxes per image and class, with an occlusion level.
+
+    Boxes with a missing coordinate are dropped after grouping, on an
+    aggregate flag, so the parse of the raw lines is not pulled into the scan.
+    """
+    missing = F.col("x1").isNull() | F.col("y1").isNull() | F.col("x2").isNull() | F.col("y2").isNull()
+    grouped = annotations.groupBy(
         "image_id", "class_name",
         F.col("x1").cast("double").alias("t_x1"), F.col("y1").cast("double").alias("t_y1"),
         F.col("x2").cast("double").alias("t_x2"), F.col("y2").cast("double").alias("t_y2"),
-    ).agg(F.min("occluded").alias("occluded"))
+    ).agg(F.min("occluded").alias("occluded"), F.max(missing).alias("_missing"))
+    return grouped.where(~F.col("_missing")).drop("_missing")
 
 
 class Inputs:
+    """Items, detections and truth of one evaluation.
+
+    Each is reused by several branches of the matching plan (both sides of the
+    grid join, the join back to boxes, the per-class counts), so each is
+    materialized once in the checkpoint folder instead of being recomputed
+    from the raw tables by every branch.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
-        scored = serving.scored(spark, root)
-        self.scored = scored
-        self.items = items_of(scored)
-        self.dets = detections_of(self.items)
-        self.truth = truth_of(curated(spark, root))
-        self.item_truth = self.items.select("request_id", "image_id").join(self.truth, "image_id")
+        self.items = checkpoint(items_of(serving.scored(spark, root)))
+        self.dets = checkpoint(detections_of(self.items))
+        self.truth = checkpoint(truth_of(curated(spark, root)))
+        self.item_truth = checkpoint(self.items.select("request_id", "image_id").join(self.truth, "image_id"))
         self.truth_counts = self.item_truth.groupBy("class_name").agg(F.count(F.lit(1)).alias("n_truth"))
+        self._matched = None
 
     def matched(self) -> DataFrame:
-        return ev.match_detections(self.dets, self.truth)
+        if self._matched is None:
+            self._matched = checkpoint(ev.match_detections(self.dets, self.truth))
+        return self._matched
 
 
 def match_detections(spark: SparkSession, root: str) -> DataFrame:

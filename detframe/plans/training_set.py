@@ -21,7 +21,7 @@ from detframe.operators import profiling
 from detframe.operators.ranking import sample_ids, split_ids
 from detframe.plans.curation import curated
 from detframe.schemas import CLASS_IDS
-from detframe.session import fresh_dir
+from detframe.session import checkpoint, fresh_dir
 from detframe.sources import files, tables
 
 MANIFEST_NAME = "data.yaml"
@@ -76,6 +76,7 @@ def run_export(spark: SparkSession, annotations: DataFrame, objects: DataFrame,
     status_path = f"{dest_root.rstrip('/')}/_status/{version}"
 
     images, normalized = prepared_images(spark, annotations, objects, n, seed, fraction)
+    images, normalized = checkpoint(images), checkpoint(normalized)
     status = ds.image_status(normalized)
     bodies = label_bodies(normalized, class_ids)
     ok_images = status.where("ok").join(bodies.select("image_id", "body"), "image_id", "left").join(

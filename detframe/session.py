@@ -23,6 +23,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -71,6 +72,11 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(df):
-    """Cut lineage by writing the frame to the shared checkpoint folder."""
-    _checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage: write the frame as Parquet in the shared folder and read it back.
+
+    The plan runs once, the written table survives the loss of any executor,
+    and later stages read only the columns they need.
+    """
+    path = f"{shared_dir(df.sparkSession)}/detframe/stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -59,7 +59,7 @@ def counter_fold(threshold: int = 500, min_days: float = 3.0):
 
 
 def start(spark: SparkSession, landing: str, objects: Callable[[], DataFrame], out_dir: str, checkpoint: str,
-          threshold: int = 500, min_days: float = 3.0, files_per_trigger: int = 1, available_now: bool = True):
+          threshold: int = 500, min_days: float = 3.0, files_per_trigger: int = 4, available_now: bool = True):
     arrivals = file_stream(spark, landing, ARRIVAL_SCHEMA, files_per_trigger)
     admitted = admit_labels(arrivals, objects(), dedupe=False).where("accepted").select("bucket", "event_id", "event_time")
     signals = admitted.groupBy("bucket").applyInPandasWithState(
