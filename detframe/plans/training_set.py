@@ -35,11 +35,15 @@ def manifest_text(path: str, names: dict[int, str]) -> str:
 
 def prepared_images(spark: SparkSession, annotations: DataFrame, objects: DataFrame, n: int | None = None,
                     seed: int = 42, fraction: float = 0.8) -> tuple[DataFrame, DataFrame]:
-    """(per-image table with split and size, normalized annotation rows)."""
+    """(per-image table with split and size, normalized annotation rows).
+
+    The per-image table is written once so the ranking behind the split is not
+    recomputed by each use; with no sample size the sample is the population.
+    """
     population = profiling.distinct_images(annotations)
-    sampled = sample_ids(population, "image_id", n, seed).select("image_id")
+    sampled = sample_ids(population, "image_id", n, seed).select("image_id") if n else population
     splits = split_ids(sampled, "image_id", fraction, seed)
-    images = ds.image_table(splits, ds.sizes_by_image(objects))
+    images = checkpoint(ds.image_table(splits, ds.sizes_by_image(objects)))
     normalized = ds.normalize_boxes(ds.attach_images(annotations, images))
     return images, normalized
 
@@ -76,7 +80,7 @@ def run_export(spark: SparkSession, annotations: DataFrame, objects: DataFrame,
     status_path = f"{dest_root.rstrip('/')}/_status/{version}"
 
     images, normalized = prepared_images(spark, annotations, objects, n, seed, fraction)
-    images, normalized = checkpoint(images), checkpoint(normalized)
+    normalized = checkpoint(normalized)
     status = ds.image_status(normalized)
     bodies = label_bodies(normalized, class_ids)
     ok_images = status.where("ok").join(bodies.select("image_id", "body"), "image_id", "left").join(

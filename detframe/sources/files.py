@@ -29,11 +29,13 @@ def _filesystem(path: str):
     return pafs.LocalFileSystem(), path
 
 
-def _put(path: str, payload: bytes | None, source: str | None) -> None:
+def _put(path: str, payload: bytes | None, source: str | None, made: set | None = None) -> None:
     fs, target = _filesystem(path)
     parent = target.rsplit("/", 1)[0]
-    if parent:
+    if parent and (made is None or parent not in made):
         fs.create_dir(parent, recursive=True)
+        if made is not None:
+            made.add(parent)
     temp = f"{target}.tmp-{uuid.uuid4().hex}"
     if source is not None:
         src_fs, src_path = _filesystem(source)
@@ -66,6 +68,7 @@ def write_named_files(df: DataFrame, path_col: str = "path", content_col: str |
     def write_batches(batches):
         import pyarrow as pa
 
+        made: set = set()
         for batch in batches:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content").to_pylist()
@@ -77,7 +80,7 @@ def write_named_files(df: DataFrame, path_col: str = "path", content_col: str |
                         raise ValueError("no target path")
                     if content is None and source is None:
                         raise ValueError("no content")
-                    _put(path, content, source)
+                    _put(path, content, source, made)
                     oks.append(True)
                     errors.append(None)
                 except Exception as exc:
@@ -90,7 +93,10 @@ def write_named_files(df: DataFrame, path_col: str = "path", content_col: str |
             )
 
     schema = ", ".join([f"{k} string" for k in keep] + [RESULT_SCHEMA])
-    return df.select(*cols).mapInArrow(write_batches, schema)
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # An explicit count keeps adaptive execution from folding the writes into a few tasks.
+    return df.select(*cols).repartition(tasks, "path").mapInArrow(write_batches, schema)
 
 
 def write_text_file(path: str, text: str) -> None:
