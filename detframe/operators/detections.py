@@ -22,9 +22,17 @@ SUMMARY_THRESHOLD = " con confianza >"
 INTEGRAL_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
 
 
-def detection_list(response: Column) -> Column:
-    """The raw list of a response: itself when an array, else 'detections', else 'predictions'."""
-    v = F.try_parse_json(response)
+def parsed_response(response: Column) -> Column:
+    return F.try_parse_json(response)
+
+
+def detection_list(response: Column, parsed: Column | None = None) -> Column:
+    """The raw list of a response: itself when an array, else 'detections', else 'predictions'.
+
+    ``parsed`` is the response already parsed to a variant, when the caller
+    parses it once for several uses.
+    """
+    v = parsed if parsed is not None else F.try_parse_json(response)
     return F.coalesce(
         F.try_variant_get(v, "$", "array<variant>"),
         F.try_variant_get(v, "$.detections", "array<variant>"),
@@ -46,15 +54,15 @@ def _detection(e: Column) -> Column:
                     confidence.cast("double").alias("confidence"), bbox.alias("bbox")).cast(DETECTION_TYPE)
 
 
-def normalize_detections(responses: DataFrame, response_col: str = "response") -> DataFrame:
+def normalize_detections(responses: DataFrame, response_col: str = "response", parsed_col: str | None = None) -> DataFrame:
     """Add ``detections`` (uniform structs, in order) and ``n``."""
-    raw = detection_list(F.col(response_col))
+    raw = detection_list(F.col(response_col), F.col(parsed_col) if parsed_col else None)
     dets = F.transform(F.filter(raw, lambda e: is_variant_object(e)), _detection)
     return responses.withColumn("detections", dets).withColumn("n", F.size("detections"))
 
 
-def has_error_key(response: Column) -> Column:
-    v = F.try_parse_json(response)
+def has_error_key(response: Column, parsed: Column | None = None) -> Column:
+    v = parsed if parsed is not None else F.try_parse_json(response)
     return F.coalesce(is_variant_object(v) & variant_field(v, "error").isNotNull(), F.lit(False))
 
 

@@ -34,17 +34,18 @@ def score_requests(requests: DataFrame, objects: DataFrame, responses: DataFrame
                    allowed_buckets: list[str] | None = None) -> DataFrame:
     """One answer per distinct request, with status, threshold and kept detections."""
     validated = req.validate_requests(req.decode_requests(distinct_requests(requests)), objects, allowed_buckets)
-    joined = validated.join(chosen_responses(responses), "request_id", "left")
+    joined = validated.join(chosen_responses(responses), "request_id", "left").withColumn(
+        "_parsed", det.parsed_response(F.col("response")))
     accepted = F.col("status") == 200
     missing = F.col("response").isNull()
-    model_error = det.has_error_key(F.col("response"))
+    model_error = det.has_error_key(F.col("response"), F.col("_parsed"))
     status = F.when(accepted & missing, F.lit(500)).when(accepted & model_error, F.lit(500)).otherwise(F.col("status"))
     error = (F.when(accepted & missing, F.lit("no model response"))
              .when(accepted & model_error, F.lit("model returned an error"))
              .otherwise(F.col("error")))
     answered = joined.withColumns({"status": status.cast("int"), "error": error})
     ok = F.col("status") == 200
-    normalized = det.normalize_detections(answered.withColumn("response", F.when(ok, F.col("response"))))
+    normalized = det.normalize_detections(answered.withColumn("_parsed", F.when(ok, F.col("_parsed"))), "response", "_parsed")
     kept = det.filter_confidence(normalized)
     summarized = det.summarize_detections(kept)
     return summarized.select(
