@@ -5,7 +5,8 @@ The stream keeps per-window aggregates in state under a watermark on ``ts``
 and counted.  Each micro-batch writes the windows it changed, tagged with its
 batch id (update mode), so the current value of a window is its row from the
 latest batch; windows still open when the input ends are therefore complete
-too.  Alarm transitions are derived from the windows' error sums.
+too.  After each batch the alarm transitions are rebuilt from the error-sum
+windows and written as the second output.
 """
 
 from __future__ import annotations
@@ -46,15 +47,20 @@ def start(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, late
         batch.select(F.col("window.start").alias("window_start"), "namespace", "metric_name", "dimensions",
                      "_sum", "_avg", "_max", "n_points", "endpoint_name").write.mode("overwrite").parquet(
             f"{out_dir}/windows/batch_id={batch_id}")
+        # The alarm output is rebuilt from the error-sum windows after every batch;
+        # those windows number endpoints x periods, independent of the point volume.
+        alarm_rows(current_windows(batch.sparkSession, out_dir, "Invocation5XXErrors")).write.mode("overwrite").parquet(f"{out_dir}/alarms")
 
     writer = aggs.writeStream.outputMode("update").foreachBatch(commit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def current_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+def current_windows(spark: SparkSession, out_dir: str, metric: str | None = None) -> DataFrame:
     """Each window's aggregates from the latest batch that changed it."""
     written = spark.read.parquet(f"{out_dir}/windows")
+    if metric:
+        written = written.where(F.col("metric_name") == metric)
     latest = Window.partitionBy(*KEY).orderBy(F.desc("batch_id"))
     return written.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r", "batch_id")
 
@@ -74,6 +80,5 @@ def monitor_available(spark: SparkSession, landing: str, out_dir: str, checkpoin
     """Run over everything landed; write alarms and the dropped-point count; return the rollup."""
     query = run_until_idle(start(spark, landing, out_dir, checkpoint, lateness))
     windows = current_windows(spark, out_dir)
-    alarm_rows(windows).write.mode("overwrite").parquet(f"{out_dir}/alarms")
     write_text_file(f"{out_dir}/late_points.json", json.dumps({"dropped_late_points": dropped_by_watermark(query)}))
     return rollup_rows(windows)
