@@ -29,7 +29,9 @@ SCORE_FIELDS = [
 
 
 def _model(load_model: Callable):
-    key = id(load_model)
+    # Tasks unpickle a fresh copy of the factory, so key the cache by its name
+    # to load the model once per Python worker rather than once per task.
+    key = f"{getattr(load_model, '__module__', '')}.{getattr(load_model, '__qualname__', repr(load_model))}"
     if key not in _MODELS:
         _MODELS[key] = load_model()
     return _MODELS[key]

@@ -9,6 +9,7 @@ manifest is the commit marker a training job checks before it starts.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -20,12 +21,14 @@ from detframe.operators import datasets as ds
 from detframe.operators import profiling
 from detframe.operators.ranking import sample_ids, split_ids
 from detframe.plans.curation import curated
-from detframe.schemas import CLASS_IDS
+from detframe.schemas import CLASS_IDS, RAW_BUCKET
 from detframe.session import checkpoint, fresh_dir
 from detframe.sources import files, tables
 
 MANIFEST_NAME = "data.yaml"
 
+log = logging.getLogger(__name__)
+
 
 def manifest_text(path: str, names: dict[int, str]) -> str:
     lines = [f"path: {path}", "train: images/train", "val: images/val", "names:"]
@@ -161,7 +164,8 @@ def validate_dataset_of(inventory: DataFrame) -> DataFrame:
 
 
 def _objects(spark: SparkSession, root: str) -> DataFrame:
-    return tables.image_objects(spark, root)
+    """Objects of the raw zone, where the dataset's images are stored."""
+    return tables.image_objects(spark, root, RAW_BUCKET)
 
 
 def sample_images(spark: SparkSession, root: str, n: int | None = None, seed: int = 42) -> DataFrame:
@@ -173,7 +177,7 @@ def split_train_val(spark: SparkSession, root: str, fraction: float = 0.8, seed:
 
 
 def image_sizes(spark: SparkSession, root: str) -> DataFrame:
-    return ds.image_sizes(_objects(spark, root))
+    return ds.image_sizes(tables.image_objects(spark, root))
 
 
 def attach_images(spark: SparkSession, root: str) -> DataFrame:
@@ -232,8 +236,10 @@ def prepare_dataset(spark: SparkSession, annotations: DataFrame, objects: DataFr
     training step must refuse the dataset unless ``ok`` holds.
     """
     result = run_export(spark, annotations, objects, dest_root, content, image_root, n, seed, fraction)
-    verdict = validate_dataset_of(dataset_inventory_of(listing(spark, result.version_path))).collect()[0]
-    return result, verdict.asDict()
+    verdict = validate_dataset_of(dataset_inventory_of(listing(spark, result.version_path))).collect()[0].asDict()
+    if not verdict["ok"]:
+        log.warning("dataset %s refused: %s", result.version_path, verdict["reason"])
+    return result, verdict
 
 
 def _head_bytes(objects: DataFrame) -> DataFrame:

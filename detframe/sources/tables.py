@@ -32,6 +32,13 @@ def label_lines(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, "label_lines"))
 
 
-def image_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Image objects, one row per (bucket, key): repeated listings are copies."""
-    return read_table(spark, root, "image_objects").dropDuplicates(["bucket", "key"])
+def image_objects(spark: SparkSession, root: str, bucket: str | None = None) -> DataFrame:
+    """Image objects, one row per (bucket, key): repeated listings are copies.
+
+    With ``bucket``, the bucket filter is applied before de-duplication so it
+    reaches the Parquet scan.
+    """
+    objects = read_table(spark, root, "image_objects")
+    if bucket is not None:
+        objects = objects.where(objects["bucket"] == bucket)
+    return objects.dropDuplicates(["bucket", "key"])

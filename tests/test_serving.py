@@ -133,3 +133,27 @@ def test_canonical_and_pixel_boxes(spark):
     assert (pix["a"].x1, pix["a"].y1, pix["a"].x2, pix["a"].y2) == (320.0, 360.0, 640.0, 720.0)
     assert pix["a"].label == "car 46%"
     assert pix["b"].label == "Car 92%" and pix["b"].box_h == 5.0
+
+
+def test_detector_loaded_once_per_worker(spark, tmp_path):
+    from detframe.operators.scoring import assemble_detections, score_images
+    marker = str(tmp_path)
+
+    def load_counting_model():
+        import os
+        import uuid as _uuid
+        open(os.path.join(marker, _uuid.uuid4().hex), "w").close()
+
+        def predict(images):
+            if any(i == b"bad" for i in images):
+                raise ValueError("made-up failure for the test")
+            return [{"boxes": [[1.005, 2.0, 3.0, 4.0], [0, 0, 1, 1]], "scores": [0.9, 0.1], "class_ids": [3, 9]} for _ in images]
+        return predict
+
+    images = spark.createDataFrame([(f"k{i}", b"bad" if i == 3 else b"ok") for i in range(40)], "key string, content binary").repartition(8)
+    rows = {r.key: r for r in assemble_detections(score_images(images, load_counting_model)).collect()}
+    assert rows["k3"].error and rows["k3"].detections is None
+    ok = rows["k0"].detections
+    assert [(d.class_id, d.class_name, d.confidence, d.bbox) for d in ok] == [(3, "Van", 0.9, [1.0, 2.0, 3.0, 4.0])]
+    import os
+    assert len(os.listdir(marker)) <= 8
