@@ -116,3 +116,19 @@ def box_area_quantiles(annotations: DataFrame, accuracy: int = 10000) -> DataFra
         "class_name", "n",
         F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), F.col("q")[3].alias("p99"),
     )
+
+
+# Line problems that lose or corrupt data in the ETL (other classes and
+# trailing separators are legitimate and parse fine).
+DAMAGING_PROBLEMS = ["leading_space", "short", "bad_number", "inverted_box"]
+
+
+def label_file_quarantine(lines: DataFrame, max_share: float = 0.2) -> DataFrame:
+    """Per raw label file: damaged lines, their share, and whether to hold the file back."""
+    flagged = with_image_id(line_problem(lines))
+    per_file = flagged.groupBy("file_path", "image_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("reason").isin(DAMAGING_PROBLEMS)).alias("n_damaged"),
+    )
+    share = F.col("n_damaged") / F.col("n_lines")
+    return per_file.withColumn("damaged_share", share).withColumn("quarantined", share > max_share)

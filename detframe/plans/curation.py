@@ -155,3 +155,8 @@ def upsert_annotations(spark: SparkSession, current: DataFrame, increment: DataF
 
     versioned.create(current.select(*ann.ANNOTATION_COLUMNS), table_root)
     return versioned.replace_images(spark, table_root, increment.select(*ann.ANNOTATION_COLUMNS), ANNOTATION_SCHEMA)
+
+
+def label_file_quarantine(spark: SparkSession, root: str, max_share: float = 0.2) -> DataFrame:
+    """Label files whose share of damaged lines is above ``max_share`` are held back."""
+    return profiling.label_file_quarantine(tables.label_lines(spark, root), max_share)

@@ -124,3 +124,10 @@ SELECT metric_name, value, unit FROM (
   UNION ALL SELECT 'FailedImages', 0.0, 'Count'
   UNION ALL SELECT 'ProcessedAnnotations', CAST(count(*) AS DOUBLE), 'Count' FROM curated
   UNION ALL SELECT 'AvgFileSize', coalesce(avg(length(value)), 0.0), 'Bytes' FROM label_lines)"""
+
+LABEL_FILE_QUARANTINE = "WITH " + TOKENIZED_REASONS.replace("  SELECT file_path,\n", "  SELECT file_path, image_id,\n", 1) + """
+SELECT file_path, image_id, count(*) AS n_lines,
+       count(*) FILTER (WHERE reason IN ('leading_space', 'short', 'bad_number', 'inverted_box')) AS n_damaged,
+       count(*) FILTER (WHERE reason IN ('leading_space', 'short', 'bad_number', 'inverted_box')) / count(*) AS damaged_share,
+       count(*) FILTER (WHERE reason IN ('leading_space', 'short', 'bad_number', 'inverted_box')) / count(*) > 0.2 AS quarantined
+FROM reasons GROUP BY file_path, image_id"""

@@ -19,6 +19,7 @@ CASES = [
     ("crowded_images", curation.crowded_images, curation_sql.CROWDED_IMAGES),
     ("objects_per_image_histogram", curation.objects_per_image_histogram, curation_sql.OBJECTS_PER_IMAGE_HISTOGRAM),
     ("label_etl", curation.label_etl, curation_sql.LABEL_ETL),
+    ("label_file_quarantine", curation.label_file_quarantine, curation_sql.LABEL_FILE_QUARANTINE),
 ]
 
 
