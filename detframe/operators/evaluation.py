@@ -81,36 +81,39 @@ def tp_at(threshold: float):
     return (F.col("t_x1").isNotNull() & (F.col("iou") >= F.lit(threshold)) & (F.col("prev_iou") < F.lit(threshold)))
 
 
-def running_totals(points: DataFrame, part: str, order: str, values: list[str], buckets: int = PREFIX_BUCKETS) -> DataFrame:
+def running_totals(points: DataFrame, part, order: str, values: list[str], buckets: int = PREFIX_BUCKETS) -> DataFrame:
     """Add ``cum_<v>``: sums over rows of the same ``part`` with ``order`` >= this row's.
 
     Rows are cut into ``buckets`` ordered value ranges per part; each range is
     summed in its own task and a small table of range totals (at most
     parts x buckets rows, so safe to broadcast) supplies the offsets.
+    ``part`` is a column name or a list of them.
     """
-    stats = points.groupBy(part).agg(F.max(order).alias("_hi"), F.min(order).alias("_lo"))
+    parts = [part] if isinstance(part, str) else list(part)
+    stats = points.groupBy(*parts).agg(F.max(order).alias("_hi"), F.min(order).alias("_lo"))
     spread = F.col("_hi") - F.col("_lo")
     bucket = F.when(spread > 0, F.least(F.lit(buckets - 1), F.floor((F.col("_hi") - F.col(order)) / spread * buckets))).otherwise(0)
-    tagged = points.join(F.broadcast(stats), part).withColumn("_bucket", bucket.cast("int")).drop("_hi", "_lo")
-    totals = tagged.groupBy(part, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
-    before = Window.partitionBy(part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(part, "_bucket", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values])
-    within = Window.partitionBy(part, "_bucket").orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = tagged.join(F.broadcast(offsets), [part, "_bucket"])
+    tagged = points.join(F.broadcast(stats), parts).withColumn("_bucket", bucket.cast("int")).drop("_hi", "_lo")
+    totals = tagged.groupBy(*parts, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*parts, "_bucket", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values])
+    within = Window.partitionBy(*parts, "_bucket").orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = tagged.join(F.broadcast(offsets), [*parts, "_bucket"])
     return summed.select(*points.columns, *[(F.col(f"_o_{v}") + F.sum(v).over(within)).alias(f"cum_{v}") for v in values])
 
 
-def confidence_points(matched: DataFrame, thresholds: list[float] = IOU_THRESHOLDS) -> DataFrame:
-    """Per class and distinct confidence: detections and true positives per IoU threshold."""
+def confidence_points(matched: DataFrame, thresholds: list[float] = IOU_THRESHOLDS, keys: tuple = ("class_name",)) -> DataFrame:
+    """Per key and distinct confidence: detections and true positives per IoU threshold."""
     aggs = [F.count(F.lit(1)).alias("n")] + [F.count_if(tp_at(t)).alias(f"tp{i}") for i, t in enumerate(thresholds)]
-    return matched.groupBy("class_name", "confidence").agg(*aggs)
+    return matched.groupBy(*keys, "confidence").agg(*aggs)
 
 
-def precision_recall_points(matched: DataFrame, truth_counts: DataFrame, thresholds: list[float] = IOU_THRESHOLDS) -> DataFrame:
-    points = confidence_points(matched, thresholds)
+def precision_recall_points(matched: DataFrame, truth_counts: DataFrame, thresholds: list[float] = IOU_THRESHOLDS,
+                            keys: tuple = ("class_name",)) -> DataFrame:
+    points = confidence_points(matched, thresholds, keys)
     values = ["n"] + [f"tp{i}" for i in range(len(thresholds))]
-    cum = running_totals(points, "class_name", "confidence", values)
-    return cum.join(truth_counts, "class_name", "left").withColumn("n_truth", F.coalesce("n_truth", F.lit(0)))
+    cum = running_totals(points, list(keys), "confidence", values)
+    return cum.join(truth_counts, list(keys), "left").withColumn("n_truth", F.coalesce("n_truth", F.lit(0)))
 
 
 def precision_recall_curve(matched: DataFrame, truth_counts: DataFrame) -> DataFrame:
@@ -124,41 +127,48 @@ def precision_recall_curve(matched: DataFrame, truth_counts: DataFrame) -> DataF
     )
 
 
-def average_precision(pts: DataFrame, n_thresholds: int) -> DataFrame:
-    """(class_name, threshold index, ap) from cumulative precision-recall points."""
+def average_precision(pts: DataFrame, n_thresholds: int, keys: tuple = ("class_name",)) -> DataFrame:
+    """(keys, threshold index, ap) from cumulative precision-recall points."""
+    keys = list(keys)
     rows = pts.where(F.col("n_truth") > 0).select(
-        "class_name", "n_truth", "cum_n",
+        *keys, "n_truth", "cum_n",
         F.posexplode(F.array(*[F.col(f"cum_tp{i}") for i in range(n_thresholds)])).alias("j", "tp"))
     levels = rows.select(
-        "class_name", "j",
+        *keys, "j",
         F.floor(F.col("tp") * (RECALL_LEVELS - 1) / F.col("n_truth")).cast("int").alias("k"),
         (F.col("tp") / F.col("cum_n")).alias("p"),
-    ).groupBy("class_name", "j", "k").agg(F.max("p").alias("p"))
-    envelope = Window.partitionBy("class_name", "j").orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stepped = levels.withColumn("env", F.max("p").over(envelope)).withColumn(
-        "next_k", F.lead("k").over(Window.partitionBy("class_name", "j").orderBy(F.desc("k"))))
+    ).groupBy(*keys, "j", "k").agg(F.max("p").alias("p"))
+    curve = Window.partitionBy(*keys, "j").orderBy(F.desc("k"))
+    envelope = curve.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stepped = levels.withColumn("env", F.max("p").over(envelope)).withColumn("next_k", F.lead("k").over(curve))
     # Recall levels next_k+1 .. k share this envelope value.
     width = F.least(F.col("k"), F.lit(RECALL_LEVELS - 1)) - F.coalesce(F.col("next_k"), F.lit(-1))
-    return stepped.groupBy("class_name", "j").agg((F.sum(F.col("env") * width) / RECALL_LEVELS).alias("ap"))
+    return stepped.groupBy(*keys, "j").agg((F.sum(F.col("env") * width) / RECALL_LEVELS).alias("ap"))
 
 
-def detection_evaluation(matched: DataFrame, truth_counts: DataFrame) -> DataFrame:
-    """Per class with truth, and overall: precision, recall, AP50, AP50-95."""
-    pts = precision_recall_points(matched, truth_counts)
-    aps = average_precision(pts, len(IOU_THRESHOLDS)).groupBy("class_name").agg(
+def detection_evaluation(matched: DataFrame, truth_counts: DataFrame, keys: tuple = ("class_name",)) -> DataFrame:
+    """Per class with truth, and overall ('all'): precision, recall, AP50, AP50-95.
+
+    ``keys`` ends with ``class_name``; leading keys (such as a day) evaluate
+    each of their groups separately, with an 'all' row per group.
+    """
+    keys = list(keys)
+    outer = keys[:-1]
+    pts = precision_recall_points(matched, truth_counts, keys=tuple(keys))
+    aps = average_precision(pts, len(IOU_THRESHOLDS), tuple(keys)).groupBy(*keys).agg(
         F.max(F.when(F.col("j") == 0, F.col("ap"))).alias("ap50"),
         (F.sum("ap") / len(IOU_THRESHOLDS)).alias("ap50_95"),
     )
-    counts = matched.groupBy("class_name").agg(F.count(F.lit(1)).alias("n_detections"), F.count_if("is_tp50").alias("tp"))
-    per_class = truth_counts.where(F.col("n_truth") > 0).join(counts, "class_name", "left").join(aps, "class_name", "left")
+    counts = matched.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_detections"), F.count_if("is_tp50").alias("tp"))
+    per_class = truth_counts.where(F.col("n_truth") > 0).join(counts, keys, "left").join(aps, keys, "left")
     per_class = per_class.select(
-        "class_name", F.col("n_truth").cast("bigint").alias("n_truth"),
+        *keys, F.col("n_truth").cast("bigint").alias("n_truth"),
         F.coalesce("n_detections", F.lit(0)).cast("bigint").alias("n_detections"),
         F.try_divide(F.col("tp"), F.col("n_detections")).cast("double").alias("precision"),
         (F.coalesce("tp", F.lit(0)) / F.col("n_truth")).alias("recall"),
         F.coalesce("ap50", F.lit(0.0)).alias("ap50"), F.coalesce("ap50_95", F.lit(0.0)).alias("ap50_95"),
     )
-    overall = per_class.agg(
+    overall = per_class.groupBy(*outer).agg(
         F.lit("all").alias("class_name"), F.sum("n_truth").cast("bigint").alias("n_truth"),
         F.sum("n_detections").cast("bigint").alias("n_detections"), F.avg("precision").alias("precision"),
         F.avg("recall").alias("recall"), F.avg("ap50").alias("ap50"), F.avg("ap50_95").alias("ap50_95"),

@@ -91,6 +91,16 @@ def detection_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return ev.detection_evaluation(inputs.matched(), inputs.truth_counts)
 
 
+def detection_evaluation_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """The evaluation per UTC day the requests were received, with an 'all' row per day."""
+    inputs = Inputs(spark, root)
+    days = serving.distinct_requests(tables.read_table(spark, root, "predict_requests")).select(
+        "request_id", F.to_date("received_at").alias("day"))
+    matched = inputs.matched().join(days, "request_id")
+    counts = inputs.item_truth.join(days, "request_id").groupBy("day", "class_name").agg(F.count(F.lit(1)).alias("n_truth"))
+    return ev.detection_evaluation(matched, counts, ("day", "class_name"))
+
+
 def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     return ev.threshold_sweep(inputs.matched(), inputs.truth_counts)

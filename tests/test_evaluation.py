@@ -103,3 +103,23 @@ def test_confusion_matches_greedy(spark):
     item_truth = tdf.withColumn("request_id", F.lit("r"))
     got = {(r.true_class, r.predicted_class): r.n for r in ev.confusion_matrix(ddf, item_truth, tdf).collect()}
     assert got == _greedy(dets, truth)
+
+
+def test_evaluation_by_day_matches_single_day_runs(spark, sf001):
+    by_day = evaluation.detection_evaluation_by_day(spark, sf001)
+    day = by_day.where("class_name = 'all'").orderBy("day").first().day
+    inputs = evaluation.Inputs(spark, sf001)
+    from detframe.plans import serving
+    from detframe.sources import tables
+    ids = serving.distinct_requests(tables.read_table(spark, sf001, "predict_requests")).where(
+        F.to_date("received_at") == F.lit(day)).select("request_id")
+    matched = inputs.matched().join(ids, "request_id", "left_semi")
+    counts = inputs.item_truth.join(ids, "request_id", "left_semi").groupBy("class_name").agg(F.count(F.lit(1)).alias("n_truth"))
+    want = {r.class_name: r for r in ev.detection_evaluation(matched, counts).collect()}
+    got = {r.class_name: r for r in by_day.where(F.col("day") == F.lit(day)).collect()}
+    assert want.keys() == got.keys()
+    for name, w in want.items():
+        g = got[name]
+        assert (g.n_truth, g.n_detections) == (w.n_truth, w.n_detections)
+        for c in ("precision", "recall", "ap50", "ap50_95"):
+            assert (g[c] is None and w[c] is None) or g[c] == pytest.approx(w[c])
