@@ -132,3 +132,28 @@ def late_points_report(points: DataFrame, late_seconds: int = 600) -> DataFrame:
     return pts.groupBy("namespace", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("delay") > late_seconds).alias("n_late"),
         F.max("delay").alias("max_delay_s"))
+
+
+def endpoint_error_budget(points: DataFrame, budget: float = 0.01, namespace: str = "Detector/Endpoint") -> DataFrame:
+    """Per endpoint and UTC day: invocations, 5XX errors and the month-to-date error budget used.
+
+    ``budget`` is the allowed share of failed invocations; ``budget_used`` is
+    month-to-date errors over ``budget`` x month-to-date invocations (1.0 means
+    the month's allowance is spent).  The running window spans one endpoint's
+    days of one month, at most 31 rows.
+    """
+    endpoint = distinct_points(points).where(
+        (F.col("namespace") == namespace) & F.col("metric_name").isin("Invocations", "Invocation5XXErrors"))
+    daily = endpoint.groupBy(F.try_element_at("dimensions", F.lit("EndpointName")).alias("endpoint_name"),
+                             F.to_date("ts").alias("day")).agg(
+        F.coalesce(F.sum(F.when(F.col("metric_name") == "Invocations", F.col("value"))), F.lit(0.0)).alias("invocations"),
+        F.coalesce(F.sum(F.when(F.col("metric_name") == "Invocation5XXErrors", F.col("value"))), F.lit(0.0)).alias("errors"))
+    month = Window.partitionBy("endpoint_name", F.trunc("day", "month")).orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    with_mtd = daily.withColumns({
+        "error_rate": F.when(F.col("invocations") > 0, F.col("errors") / F.col("invocations")),
+        "mtd_invocations": F.sum("invocations").over(month),
+        "mtd_errors": F.sum("errors").over(month),
+    })
+    allowance = F.col("mtd_invocations") * F.lit(budget)
+    return with_mtd.withColumn("budget_used", F.when(allowance > 0, F.col("mtd_errors") / allowance))

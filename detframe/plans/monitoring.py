@@ -34,3 +34,7 @@ def error_rate_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def late_points_report(spark: SparkSession, root: str) -> DataFrame:
     return mon.late_points_report(_points(spark, root))
+
+
+def endpoint_error_budget(spark: SparkSession, root: str, budget: float = 0.01) -> DataFrame:
+    return mon.endpoint_error_budget(_points(spark, root), budget)

@@ -66,3 +66,17 @@ LATENCY_COUNTS = "WITH " + POINTS + """
 SELECT date_trunc('hour', ts) AS hour, namespace, metric_name, dims AS dimensions, count(*) AS n,
        list_sort(list(value)) AS sorted_values
 FROM points WHERE metric_name IN ('Latency', 'ModelLatency', 'Duration') GROUP BY ALL"""
+
+ENDPOINT_ERROR_BUDGET = "WITH " + POINTS + """,
+daily AS (
+  SELECT dimensions['EndpointName'] AS endpoint_name, CAST(ts AS DATE) AS day,
+         coalesce(sum(value) FILTER (WHERE metric_name = 'Invocations'), 0.0) AS invocations,
+         coalesce(sum(value) FILTER (WHERE metric_name = 'Invocation5XXErrors'), 0.0) AS errors
+  FROM points WHERE namespace = 'Detector/Endpoint' AND metric_name IN ('Invocations', 'Invocation5XXErrors')
+  GROUP BY ALL),
+mtd AS (
+  SELECT *, CASE WHEN invocations > 0 THEN errors / invocations END AS error_rate,
+         sum(invocations) OVER w AS mtd_invocations, sum(errors) OVER w AS mtd_errors
+  FROM daily WINDOW w AS (PARTITION BY endpoint_name, date_trunc('month', day) ORDER BY day
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT *, CASE WHEN mtd_invocations * 0.01 > 0 THEN mtd_errors / (mtd_invocations * 0.01) END AS budget_used FROM mtd"""

@@ -13,6 +13,7 @@ CASES = [
     ("sustained_activity", monitoring.sustained_activity, monitoring_sql.SUSTAINED_ACTIVITY),
     ("error_rate_windows", monitoring.error_rate_windows, monitoring_sql.ERROR_RATE_WINDOWS),
     ("late_points_report", monitoring.late_points_report, monitoring_sql.LATE_POINTS_REPORT),
+    ("endpoint_error_budget", monitoring.endpoint_error_budget, monitoring_sql.ENDPOINT_ERROR_BUDGET),
 ]
 
 
