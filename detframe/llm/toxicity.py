@@ -19,7 +19,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -35,16 +35,16 @@ SPAN = 6
 # Words less similar to a landmark than this do not count for it.
 LEAST_SIMILAR = 0.55
 REMEMBERED_WORDS = 500_000
-WORD = re.compile(r"[^\s|]+")
+WORDS_AT_ONCE = 10_000
+TEXTS_AT_ONCE = 500
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 SPELLED_OUT = re.compile(r"(?<!\S)(?:[^\W\d_] ){2,}[^\W\d_](?!\S)")
 STEM_CHARS = (4, 5, 6, 7, 8)
 
 
-def normal_words(text: str | None) -> list[str]:
-    """Lower-case words without the marks inside them; letters spelled out one by one are one word."""
-    joined = SPELLED_OUT.sub(lambda found: found.group().replace(" ", ""), (text or "").lower())
-    return [word for word in (NOT_LETTERS.sub("", found) if not found.isalpha() else found for found in WORD.findall(joined)) if word]
+def split_words(text: str | None) -> list[str]:
+    """Lower-case words between white space; letters spelled out one by one are one word."""
+    return SPELLED_OUT.sub(lambda found: found.group().replace(" ", ""), (text or "").lower()).split()
 
 
 def subsequences(word: str) -> dict[str, float]:
@@ -58,23 +58,23 @@ def subsequences(word: str) -> dict[str, float]:
     return weights
 
 
-@dataclass
 class Landmarks:
     """Similarity of words to landmark strings, for many words at once."""
 
-    strings: list[str]
-    codes: dict[int, int] = field(init=False)
-
-    def __post_init__(self) -> None:
+    def __init__(self, strings: list[str]):
+        self.strings = strings
         maps = [subsequences(string) for string in self.strings]
         letters = sorted({letter for found in maps for triple in found for letter in triple})
-        self.codes = {ord(letter): code for code, letter in enumerate(letters, 1)}
+        codes = {letter: code for code, letter in enumerate(letters, 1)}
+        # The last entry is for all characters beyond those of the landmarks.
+        self.code_of = np.zeros(max(map(ord, letters), default=0) + 2, np.int64)
+        self.code_of[[*map(ord, letters)]] = [*codes.values()]
         size = len(letters) + 1
         triples = sorted({triple for found in maps for triple in found})
         self.row_of = np.zeros(size**3, np.int32)
         self.weights = np.zeros((len(triples) + 1, len(self.strings)), np.float32)
         for row, triple in enumerate(triples, 1):
-            a, b, c = (self.codes[ord(letter)] for letter in triple)
+            a, b, c = (codes[letter] for letter in triple)
             self.row_of[(a * size + b) * size + c] = row
             for column, found in enumerate(maps):
                 self.weights[row, column] = found.get(triple, 0.0) / sum(w * w for w in found.values())
@@ -82,12 +82,14 @@ class Landmarks:
         self.size = size
 
     def similarities(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The words with any landmark above the least similarity, and their activations from 0 to 1."""
+        """The words with any landmark above the least similarity, and their activations from 0 to 1.
+
+        Marks and digits inside words are ignored.
+        """
+        words = [word if word.isalpha() else NOT_LETTERS.sub("", word) for word in words]
         padded = ("\0" * SPAN).join(["^" + word for word in words]) + "\0" * SPAN
         points = np.frombuffer(padded.encode("utf-32-le", "surrogatepass"), np.uint32)
-        code = np.zeros(len(points), np.int64)
-        for point, value in self.codes.items():
-            code[points == point] = value
+        code = self.code_of[np.minimum(points, len(self.code_of) - 1)]
         lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1 + SPAN
         word_of = np.repeat(np.arange(len(words)), lengths)
         starts = np.flatnonzero(code)
@@ -108,10 +110,13 @@ class Landmarks:
         near = np.flatnonzero(bound > LEAST_SIMILAR)
         place = np.full(len(words), -1)
         place[near] = np.arange(len(near))
-        total = np.zeros((len(near), len(self.strings)), np.float32)
+        cells, worth = [], []
         for word, row, weight in parts:
             kept = place[word] >= 0
-            np.add.at(total, place[word[kept]], self.weights[row[kept]] * weight)
+            cells.append(place[word[kept]] * len(self.weights) + row[kept])
+            worth.append(np.full(len(cells[-1]), weight))
+        shared = np.bincount(np.concatenate(cells), np.concatenate(worth), len(near) * len(self.weights))
+        total = shared.reshape(len(near), len(self.weights)).astype(np.float32) @ self.weights
         active = (np.minimum(total, 1.0) - LEAST_SIMILAR).clip(0) / (1 - LEAST_SIMILAR)
         some = active.any(axis=1)
         return near[some], active[some]
@@ -133,9 +138,9 @@ class WordActivations(dict):
         """Compare the new words of several texts with the landmarks."""
         if len(self) > REMEMBERED_WORDS:
             self._start()
-        new = list({word for words in texts for word in words if word not in self})
-        for at in range(0, len(new), 20_000):
-            block = new[at : at + 20_000]
+        new = [word for word in set().union(*texts) if word not in self]
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            block = new[at : at + WORDS_AT_ONCE]
             near, active = self.landmarks.similarities(block)
             self.update(dict.fromkeys(block, 0))
             self.update(zip((block[i] for i in near), range(len(self.table), len(self.table) + len(near)), strict=True))
@@ -151,8 +156,8 @@ def _features(batches: Iterator[pd.DataFrame], landmarks: Landmarks, finish) ->
     known = WordActivations(landmarks)
     for batch in batches:
         found = []
-        for at in range(0, len(batch), 200):
-            texts = [normal_words(text) for text in batch["_text"].iloc[at : at + 200]]
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            texts = [split_words(text) for text in batch["_text"].iloc[at : at + TEXTS_AT_ONCE]]
             known.learn(texts)
             found += [known.densities(words) for words in texts]
         yield finish(batch, np.array(found).reshape(len(batch), len(landmarks.strings)))
@@ -245,7 +250,7 @@ def train(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-    per_class: int = 8000,
+    per_class: int = 4000,
     most_landmarks: int = 64,
 ) -> ToxicityModel:
     """Fit the model on about ``per_class`` labelled texts of either class, or all if there are fewer.
