@@ -200,7 +200,8 @@ def _sample(docs: DataFrame, text_col: str, language_col: str, per_language: int
     labelled = docs.where(F.col(text_col).isNotNull() & F.col(language_col).isNotNull()).select(
         F.col(language_col).alias("language"), F.col(text_col).alias("body")
     )
-    rates = (
+    # Written down, so that Spark knows how small it is and does not shuffle the texts to join it.
+    rates = checkpoint(
         labelled.groupBy("language")
         .count()
         .select("language", F.least(F.lit(1.0), F.lit(float(per_language)) / F.col("count")).alias("rate"))
