@@ -61,7 +61,8 @@ def drop_shared_lines(
         "id", "position", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit("line"), "key").alias("h2")
     )
     lines = checkpoint(hashed)
-    shared = (
+    # Written down, so that the join has a shuffle of its own, in which a very common line can be split.
+    shared = checkpoint(
         lines.select("h1", "h2", "id")
         .distinct()
         .groupBy("h1", "h2")
