@@ -3,7 +3,9 @@
 Each round points the neighbours of a node at the lowest node around it, first
 from every node to its larger neighbours, then from every node to its smaller
 ones.  A chain of n links folds up in about log(n) rounds.  All rounds are
-groupings and joins on the link table, which never leaves the executors.
+groupings and joins on the link table, which never leaves the executors.  The
+lowest nodes are written down before each join, so that the join can split a
+node with very many links.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ def _signature(stars: DataFrame) -> tuple:
 
 def _point_larger_neighbours(stars: DataFrame) -> DataFrame:
     around = stars.union(stars.select(F.col("low").alias("node"), F.col("node").alias("low")))
-    lowest = around.groupBy("node").agg(F.min("low").alias("lowest"))
+    lowest = checkpoint(around.groupBy("node").agg(F.min("low").alias("lowest")))
     return (
         around.join(lowest, "node")
         .where(F.col("low") > F.col("node"))
@@ -30,7 +32,7 @@ def _point_larger_neighbours(stars: DataFrame) -> DataFrame:
 
 
 def _point_smaller_neighbours(stars: DataFrame) -> DataFrame:
-    lowest = stars.groupBy("node").agg(F.min("low").alias("lowest"))
+    lowest = checkpoint(stars.groupBy("node").agg(F.min("low").alias("lowest")))
     moved = (
         stars.join(lowest, "node")
         .where(F.col("low") != F.col("lowest"))

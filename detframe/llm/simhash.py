@@ -138,8 +138,11 @@ def near_duplicates(
         first.select(F.col("bits").alias("b"), F.col("first_id").alias("id_b")), "b"
     )
     reached = connected_components(by_id, "id_a", "id_b")
-    components = first.join(reached, F.col("first_id") == F.col("node"), "left").select(
-        "bits", F.coalesce("component", "first_id").alias("component_id")
+    # Written down, so that the join below can split a fingerprint that many documents have.
+    components = checkpoint(
+        first.join(reached, F.col("first_id") == F.col("node"), "left").select(
+            "bits", F.coalesce("component", "first_id").alias("component_id")
+        )
     )
     return prints.join(components, "bits").select(id_col, "bits", "component_id")
 
