@@ -18,6 +18,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from detframe.session import checkpoint
+
 CANDIDATE = re.compile(
     r"""(?<![A-Za-z0-9+/_.=-]) (?=[A-Za-z+/_.=-]*\d) (?=[\d+/_.=-]*[A-Za-z]) [A-Za-z0-9+/_.=-]{16,}
       | (?<=password[ ]=[ ]["']) [^\s"']{8,} | (?<=password=["']) [^\s"']{8,}""",
@@ -118,7 +120,10 @@ def train(
 ) -> RandomForestClassificationModel:
     """Fit the forest on labelled findings: texts around one candidate each, with 1 for a real secret, else 0."""
     labelled = candidates(findings.where(F.col(label_col).isNotNull()), dictionary, label_col, text_col, path_col)
-    rows = labelled.select(F.col(label_col).cast("double").alias("label"), array_to_vector("features").alias("vector"))
+    # Written down, since the forest reads its rows once for every level.
+    rows = checkpoint(
+        labelled.select(F.col(label_col).cast("double").alias("label"), array_to_vector("features").alias("vector"))
+    )
     forest = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=trees, maxDepth=depth, seed=7)
     return forest.fit(rows)
 
