@@ -1,35 +1 @@
-"""Column expressions used inside the operators.
-
-Everything here returns a ``Column`` built from Spark built-ins, so the
-expressions stay inside whole-stage code generation.
-"""
-
-from detframe.functions.text import (
-    DECIMAL_NUMBER,
-    WHITESPACE_RUN,
-    image_id_from_path,
-    is_decimal_number,
-    label_tokens,
-    to_float_or_null,
-    integer_part_or_null,
-)
-from detframe.functions.binary import png_dimensions, strict_base64_length, is_png_header
-from detframe.functions.formatting import fixed6, one_decimal_exact
-from detframe.functions.maps import render_dimensions, header_value
-
-__all__ = [
-    "DECIMAL_NUMBER",
-    "WHITESPACE_RUN",
-    "image_id_from_path",
-    "is_decimal_number",
-    "label_tokens",
-    "to_float_or_null",
-    "integer_part_or_null",
-    "png_dimensions",
-    "strict_base64_length",
-    "is_png_header",
-    "fixed6",
-    "one_decimal_exact",
-    "render_dimensions",
-    "header_value",
-]
+"""Column expressions the operators share."""

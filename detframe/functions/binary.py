@@ -11,7 +11,7 @@ PNG_SIGNATURE_HEX = "89504E470D0A1A0A"
 # Strict base64: standard alphabet, at most two '=' of padding at the very end,
 # no whitespace; together with a length that is a multiple of four.  A plain
 # character class keeps the check linear on multi-megabyte bodies.
-STRICT_BASE64 = r"^[A-Za-z0-9+/]*={0,2}$"
+STRICT_BASE64 = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 
 def is_png_header(head: Column) -> Column:

@@ -85,15 +85,20 @@ def build_label_files(lines: DataFrame, keys: tuple[str, ...] = ("image_id", "sp
 
     Lines are first joined in chunks of consecutive line numbers, then the
     chunks of each image are joined in order, so no task assembles a hot
-    image's whole body from single lines.
+    image's whole body from single lines.  The shuffle by chunk is explicit,
+    since lines that an earlier join put together by image would stay so.
+    Images with a NULL ``text`` get no file.
     """
     keys = list(keys)
-    chunked = lines.withColumn("_chunk", F.floor(F.col("line_no") / LABEL_CHUNK_LINES)).groupBy(*keys, "_chunk").agg(
+    tagged = lines.withColumn("_chunk", F.floor(F.col("line_no") / LABEL_CHUNK_LINES)).repartition(*keys, "_chunk")
+    chunked = tagged.groupBy(*keys, "_chunk").agg(
+        F.bool_or(F.col("text").isNull()).alias("_has_null"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda s: s["text"]), "\n").alias("_part")
     )
     return chunked.groupBy(*keys).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_chunk", "_part"))), lambda s: s["_part"]), "\n").alias("body")
-    )
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_chunk", "_part"))), lambda s: s["_part"]), "\n").alias("body"),
+        F.bool_or("_has_null").alias("_has_null"),
+    ).where(~F.col("_has_null")).drop("_has_null")
 
 
 def image_status(attached: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ DET_ID = ["request_id", "pos"]
 def finite_box(x1, y1, x2, y2):
     cond = F.lit(True)
     for c in (x1, y1, x2, y2):
-        cond = cond & c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(1e15))
+        cond = cond & c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
     return cond
 
 
@@ -85,20 +85,20 @@ def running_totals(points: DataFrame, part, order: str, values: list[str], bucke
     """Add ``cum_<v>``: sums over rows of the same ``part`` with ``order`` >= this row's.
 
     Rows are cut into ``buckets`` ordered value ranges per part; each range is
-    summed in its own task and a small table of range totals (at most
-    parts x buckets rows, so safe to broadcast) supplies the offsets.
+    summed in its own task and a table of range totals (at most parts x
+    buckets rows) supplies the offsets.
     ``part`` is a column name or a list of them.
     """
     parts = [part] if isinstance(part, str) else list(part)
     stats = points.groupBy(*parts).agg(F.max(order).alias("_hi"), F.min(order).alias("_lo"))
     spread = F.col("_hi") - F.col("_lo")
     bucket = F.when(spread > 0, F.least(F.lit(buckets - 1), F.floor((F.col("_hi") - F.col(order)) / spread * buckets))).otherwise(0)
-    tagged = points.join(F.broadcast(stats), parts).withColumn("_bucket", bucket.cast("int")).drop("_hi", "_lo")
+    tagged = points.join(stats, parts).withColumn("_bucket", bucket.cast("int")).drop("_hi", "_lo")
     totals = tagged.groupBy(*parts, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*parts, "_bucket", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values])
     within = Window.partitionBy(*parts, "_bucket").orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = tagged.join(F.broadcast(offsets), [*parts, "_bucket"])
+    summed = tagged.join(offsets, [*parts, "_bucket"])
     return summed.select(*points.columns, *[(F.col(f"_o_{v}") + F.sum(v).over(within)).alias(f"cum_{v}") for v in values])
 
 

@@ -70,7 +70,7 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     return staged.select(
         "request_id",
         source.alias("source"),
-        F.when(F.col("_object"), payload_type).otherwise(F.col("_header_type")).alias("content_type"),
+        F.when(F.col("_object") & source.isNotNull(), payload_type).otherwise(F.col("_header_type")).alias("content_type"),
         F.when(source == "s3-reference", F.try_variant_get(v, "$.s3_bucket", "string")).alias("s3_bucket"),
         F.when(source == "s3-reference", F.try_variant_get(v, "$.s3_key", "string")).alias("s3_key"),
         F.when(F.col("_binary"), strict_base64_length(F.col("body")))

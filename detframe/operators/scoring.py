@@ -10,6 +10,7 @@ and a failing image becomes an ``error`` on its own row.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -28,40 +29,49 @@ SCORE_FIELDS = [
 ]
 
 
-def _model(load_model: Callable):
-    # Tasks unpickle a fresh copy of the factory, so key the cache by its name
-    # to load the model once per Python worker rather than once per task.
-    key = f"{getattr(load_model, '__module__', '')}.{getattr(load_model, '__qualname__', repr(load_model))}"
-    if key not in _MODELS:
-        _MODELS[key] = load_model()
-    return _MODELS[key]
+def _model(load_model: Callable, model_id: str):
+    # Tasks unpickle a fresh copy of the factory, so the model is kept by id to
+    # load it once per Python worker rather than once per task.
+    if model_id not in _MODELS:
+        _MODELS.clear()
+        _MODELS[model_id] = load_model()
+    return _MODELS[model_id]
 
 
 def _floor(result: dict, min_conf: float) -> tuple[list, list, list]:
+    if not len(result.get("boxes", [])) == len(result.get("scores", [])) == len(result.get("class_ids", [])):
+        raise ValueError("boxes, scores and class ids differ in number")
     keep = [i for i, s in enumerate(result.get("scores", [])) if s is not None and s >= min_conf]
     boxes = [[float(v) for v in result["boxes"][i]] for i in keep]
     return boxes, [float(result["scores"][i]) for i in keep], [int(result["class_ids"][i]) for i in keep]
 
 
 def score_images(df: DataFrame, load_model: Callable, min_conf: float = MODEL_CONFIDENCE_FLOOR,
-                 content_col: str = "content") -> DataFrame:
-    """Add ``boxes``, ``scores``, ``class_ids`` (confidence >= ``min_conf``) and ``error``."""
+                 content_col: str = "content", model_id: str | None = None) -> DataFrame:
+    """Add ``boxes``, ``scores``, ``class_ids`` (confidence >= ``min_conf``) and ``error``.
+
+    Workers keep a loaded model for later tasks with the same ``model_id``; by
+    default each call has its own.  A result that is malformed, or missing for
+    an image, becomes an ``error`` on that row.
+    """
+    model_id = model_id or uuid.uuid4().hex
     schema = T.StructType(df.schema.fields + SCORE_FIELDS)
 
     def predict(batches):
         import pyarrow as pa
 
-        model = _model(load_model)
+        model = _model(load_model, model_id)
         arrow_schema = None
         for batch in batches:
             images = batch.column(content_col).to_pylist()
             try:
-                results = [(r, None) for r in model(images)]
+                results = [(_floor(r, min_conf), None) for _, r in zip(images, model(images), strict=True)]
             except Exception:
                 results = []
                 for image in images:
                     try:
-                        results.append((model([image])[0], None))
+                        (result,) = model([image])
+                        results.append((_floor(result, min_conf), None))
                     except Exception as exc:
                         results.append((None, f"{type(exc).__name__}: {exc}"))
             cols = {"boxes": [], "scores": [], "class_ids": [], "error": []}
@@ -70,7 +80,7 @@ def score_images(df: DataFrame, load_model: Callable, min_conf: float = MODEL_CO
                     for k in ("boxes", "scores", "class_ids"):
                         cols[k].append(None)
                 else:
-                    b, s, c = _floor(result, min_conf)
+                    b, s, c = result
                     cols["boxes"].append(b)
                     cols["scores"].append(s)
                     cols["class_ids"].append(c)

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BASE_CELL = 64.0
+# Cells are found for coordinates moved inside this range, which keeps overlapping boxes overlapping.
+FARTHEST = 2.0**40
 
 
 def _level(w: Column, h: Column, base: float) -> Column:
@@ -56,8 +58,9 @@ def overlap_candidates(left: DataFrame, right: DataFrame, keys: list[str], left_
     bx2, by2`` with positive width and height.  Every overlapping pair is
     returned; some touching or nearby pairs are too (their IoU is 0).
     """
-    lf = with_levels(left.select(*keys, *left_id, "bx1", "by1", "bx2", "by2"), base)
-    rf = with_levels(right.select(*keys, *right_id, "bx1", "by1", "bx2", "by2"), base)
+    box = [F.greatest(F.lit(-FARTHEST), F.least(F.lit(FARTHEST), F.col(c))).alias(c) for c in ("bx1", "by1", "bx2", "by2")]
+    lf = with_levels(left.select(*keys, *left_id, *box), base)
+    rf = with_levels(right.select(*keys, *right_id, *box), base)
     max_level = lf.agg(F.max("_level")).union(rf.agg(F.max("_level"))).agg(F.max("max(_level)")).collect()[0][0] or 0
 
     def side(df: DataFrame, ids: list[str], cells: DataFrame) -> DataFrame:
@@ -78,4 +81,4 @@ def iou(ax1: Column, ay1: Column, ax2: Column, ay2: Column, bx1: Column, by1: Co
     area_a = (ax2 - ax1) * (ay2 - ay1)
     area_b = (bx2 - bx1) * (by2 - by1)
     valid = (ax2 > ax1) & (ay2 > ay1) & (bx2 > bx1) & (by2 > by1)
-    return F.when(valid, F.coalesce(F.try_divide(inter, area_a + area_b - inter), F.lit(0.0))).otherwise(F.lit(0.0))
+    return F.when(valid, F.coalesce(F.nanvl(F.try_divide(inter, area_a + area_b - inter), F.lit(0.0)), F.lit(0.0))).otherwise(F.lit(0.0))

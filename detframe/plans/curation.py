@@ -7,6 +7,7 @@ and returns the job's result as a DataFrame.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from detframe.operators import annotations as ann
 from detframe.operators import profiling
 from detframe.schemas import DETECTION_CLASSES
-from detframe.session import fresh_dir
+from detframe.session import checkpoint, fresh_dir
 from detframe.sources import sinks, tables
 
 log = logging.getLogger(__name__)
@@ -57,20 +58,29 @@ def etl_metrics(spark: SparkSession, root: str) -> DataFrame:
     return ann.etl_metrics(tables.label_lines(spark, root))
 
 
-def run_label_etl(spark: SparkSession, lines: DataFrame, table_path: str, metrics_path: str,
+def failed_metrics(spark: SparkSession) -> DataFrame:
+    """The run metrics of an ETL that failed, which need no source."""
+    return spark.range(1).select(
+        F.lit(0).cast("bigint").alias("processed_images"), F.lit(0).cast("bigint").alias("processed_annotations"),
+        F.lit(0.0).alias("avg_file_size"), F.lit(1).alias("failed_images"))
+
+
+def run_label_etl(spark: SparkSession, lines: DataFrame | Callable[[], DataFrame], table_path: str, metrics_path: str,
                   table_name: str = "annotations", namespace: str = "Detector/DataEng",
                   classes: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Curate ``lines`` into the annotation table and publish the run metrics.
+    """Curate ``lines``, or what it returns when called, into the annotation table and publish the run metrics.
 
     The table is overwritten (unpartitioned) so reruns never duplicate rows,
     then registered under ``table_name``.  Line counts and characters are
     observed during the single write pass; distinct images are counted from
-    the written table.  Metrics are published even when the run fails.
+    the written table.  Metrics are published even when the run fails, also
+    when the lines cannot be opened.
     """
     line_stats = Observation("label_lines")
-    observed = lines.observe(line_stats, F.count(F.lit(1)).alias("n"), F.sum(F.length("value")).alias("chars"))
-    curated_rows = ann.curate_annotations(observed, classes or DETECTION_CLASSES)
     try:
+        opened = lines() if callable(lines) else lines
+        observed = opened.observe(line_stats, F.count(F.lit(1)).alias("n"), F.sum(F.length("value")).alias("chars"))
+        curated_rows = ann.curate_annotations(observed, classes or DETECTION_CLASSES)
         sinks.write_table(curated_rows, table_path)
         sinks.register_table(spark, table_name, table_path)
         written = spark.read.parquet(table_path)
@@ -86,8 +96,7 @@ def run_label_etl(spark: SparkSession, lines: DataFrame, table_path: str, metric
             F.lit(0).cast("int").alias("failed_images"),
         )
     except Exception:
-        failed = ann.etl_metrics(lines, classes, failed=True)
-        sinks.append_metrics(sinks.metric_points(spark, failed, ETL_METRIC_UNITS, namespace), metrics_path)
+        sinks.append_metrics(sinks.metric_points(spark, failed_metrics(spark), ETL_METRIC_UNITS, namespace), metrics_path)
         raise
     sinks.append_metrics(sinks.metric_points(spark, metrics, ETL_METRIC_UNITS, namespace), metrics_path)
     return written, metrics
@@ -96,16 +105,25 @@ def run_label_etl(spark: SparkSession, lines: DataFrame, table_path: str, metric
 def label_etl(spark: SparkSession, root: str) -> DataFrame:
     """Raw label lines -> curated annotation table, with published metrics."""
     out = fresh_dir(spark, "label_etl")
-    written, _ = run_label_etl(spark, tables.label_lines(spark, root), f"{out}/annotations", f"{out}/metrics")
+    written, _ = run_label_etl(spark, lambda: tables.label_lines(spark, root), f"{out}/annotations", f"{out}/metrics")
     return written
 
 
-def write_metrics(spark: SparkSession, root: str, namespace: str = "Detector/DataEng") -> DataFrame:
-    """The ETL metrics as named points with units, appended to a metrics table."""
-    out = fresh_dir(spark, "etl_metrics")
-    points = sinks.metric_points(spark, ann.etl_metrics(tables.label_lines(spark, root)), ETL_METRIC_UNITS, namespace)
-    sinks.append_metrics(points, f"{out}/metrics")
-    return spark.read.parquet(f"{out}/metrics")
+def write_metrics(spark: SparkSession, root: str, namespace: str = "Detector/DataEng",
+                  metrics_path: str | None = None) -> DataFrame:
+    """The ETL metrics as named points with units, appended to the metrics table at ``metrics_path``.
+
+    Returns the whole table; without a path it is a new one.  If the lines
+    cannot be read, the metrics of a failed run are appended.
+    """
+    path = metrics_path or f"{fresh_dir(spark, 'etl_metrics')}/metrics"
+    try:
+        metrics = checkpoint(ann.etl_metrics(tables.label_lines(spark, root)))
+    except Exception:
+        sinks.append_metrics(sinks.metric_points(spark, failed_metrics(spark), ETL_METRIC_UNITS, namespace), path)
+        raise
+    sinks.append_metrics(sinks.metric_points(spark, metrics, ETL_METRIC_UNITS, namespace), path)
+    return spark.read.parquet(path)
 
 
 def class_statistics(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from detframe.operators import detections as det
 from detframe.operators import evaluation as ev
+from detframe.operators.annotations import curate_annotations, with_image_id
 from detframe.plans import serving
 from detframe.plans.curation import curated
 from detframe.schemas import DETECTION_CLASSES
@@ -66,7 +67,10 @@ class Inputs:
     def __init__(self, spark: SparkSession, root: str):
         self.items = checkpoint(items_of(serving.scored(spark, root)))
         self.dets = checkpoint(detections_of(self.items))
-        self.truth = checkpoint(truth_of(curated(spark, root)))
+        # Only the images that requests refer to are parsed and matched.
+        lines = with_image_id(tables.label_lines(spark, root))
+        wanted = lines.join(self.items.select("image_id").distinct(), "image_id", "left_semi")
+        self.truth = checkpoint(truth_of(curate_annotations(wanted.drop("image_id"))))
         self.item_truth = checkpoint(self.items.select("request_id", "image_id").join(self.truth, "image_id"))
         self.truth_counts = self.item_truth.groupBy("class_name").agg(F.count(F.lit(1)).alias("n_truth"))
         self._matched = None
@@ -94,8 +98,7 @@ def detection_evaluation(spark: SparkSession, root: str) -> DataFrame:
 def detection_evaluation_by_day(spark: SparkSession, root: str) -> DataFrame:
     """The evaluation per UTC day the requests were received, with an 'all' row per day."""
     inputs = Inputs(spark, root)
-    days = serving.distinct_requests(tables.read_table(spark, root, "predict_requests")).select(
-        "request_id", F.to_date("received_at").alias("day"))
+    days = serving.received_days(tables.read_table(spark, root, "predict_requests"))
     matched = inputs.matched().join(days, "request_id")
     counts = inputs.item_truth.join(days, "request_id").groupBy("day", "class_name").agg(F.count(F.lit(1)).alias("n_truth"))
     return ev.detection_evaluation(matched, counts, ("day", "class_name"))
@@ -126,8 +129,7 @@ def detection_drift(spark: SparkSession, root: str, classes: list[str] | None =
     annotations = curated(spark, root)
     training = annotations.groupBy("class_name").agg(F.count(F.lit(1)).alias("_n")).select(
         "class_name", (F.col("_n") / F.sum("_n").over(Window.partitionBy())).alias("share_training"))
-    requests = serving.distinct_requests(tables.read_table(spark, root, "predict_requests")).select(
-        "request_id", F.to_date("received_at").alias("day"))
+    requests = serving.received_days(tables.read_table(spark, root, "predict_requests"))
     kept = serving.scored(spark, root).where(F.col("status") == 200).select("request_id", F.explode("detections").alias("d"))
     daily = kept.where(F.col("d.class_name").isin(classes)).join(requests, "request_id").groupBy(
         "day", F.col("d.class_name").alias("class_name")).agg(F.count(F.lit(1)).alias("n"))

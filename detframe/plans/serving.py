@@ -16,12 +16,21 @@ from detframe.operators import requests as req
 from detframe.schemas import DETECTIONS_TYPE
 from detframe.sources import tables
 
+NO_RESPONSE = "no model response"
 SCORED_COLUMNS = ["request_id", "status", "error", "source", "threshold", "count", "summary", "detections"]
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Repeated deliveries of a request are identical copies: keep one."""
-    return requests.dropDuplicates(["request_id"])
+def decoded_requests(requests: DataFrame) -> DataFrame:
+    """Each request decoded once; repeated deliveries are identical copies.
+
+    Copies are dropped after decoding, so that no request body is shuffled.
+    """
+    return req.decode_requests(requests).dropDuplicates(["request_id"])
+
+
+def received_days(requests: DataFrame) -> DataFrame:
+    """``(request_id, day)``: the UTC day each request was received."""
+    return requests.select("request_id", F.to_date("received_at").alias("day")).dropDuplicates(["request_id"])
 
 
 def chosen_responses(responses: DataFrame) -> DataFrame:
@@ -33,14 +42,14 @@ def chosen_responses(responses: DataFrame) -> DataFrame:
 def score_requests(requests: DataFrame, objects: DataFrame, responses: DataFrame,
                    allowed_buckets: list[str] | None = None) -> DataFrame:
     """One answer per distinct request, with status, threshold and kept detections."""
-    validated = req.validate_requests(req.decode_requests(distinct_requests(requests)), objects, allowed_buckets)
+    validated = req.validate_requests(decoded_requests(requests), objects, allowed_buckets)
     joined = validated.join(chosen_responses(responses), "request_id", "left").withColumn(
         "_parsed", det.parsed_response(F.col("response")))
     accepted = F.col("status") == 200
     missing = F.col("response").isNull()
     model_error = det.has_error_key(F.col("response"), F.col("_parsed"))
     status = F.when(accepted & missing, F.lit(500)).when(accepted & model_error, F.lit(500)).otherwise(F.col("status"))
-    error = (F.when(accepted & missing, F.lit("no model response"))
+    error = (F.when(accepted & missing, F.lit(NO_RESPONSE))
              .when(accepted & model_error, F.lit("model returned an error"))
              .otherwise(F.col("error")))
     answered = joined.withColumns({"status": status.cast("int"), "error": error})
@@ -71,19 +80,18 @@ def request_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_requests(spark: SparkSession, root: str) -> DataFrame:
-    requests = distinct_requests(tables.read_table(spark, root, "predict_requests"))
-    return req.decode_requests(requests).drop("body_kind")
+    return decoded_requests(tables.read_table(spark, root, "predict_requests")).drop("body_kind")
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
-    requests = distinct_requests(tables.read_table(spark, root, "predict_requests"))
-    validated = req.validate_requests(req.decode_requests(requests), tables.image_objects(spark, root))
+    decoded = decoded_requests(tables.read_table(spark, root, "predict_requests"))
+    validated = req.validate_requests(decoded, tables.image_objects(spark, root))
     return validated.select("request_id", "status", "error", "source", "threshold")
 
 
 def resolve_image_refs(spark: SparkSession, root: str) -> DataFrame:
-    requests = distinct_requests(tables.read_table(spark, root, "predict_requests"))
-    return req.resolve_image_refs(req.decode_requests(requests), tables.image_objects(spark, root))
+    decoded = decoded_requests(tables.read_table(spark, root, "predict_requests"))
+    return req.resolve_image_refs(decoded, tables.image_objects(spark, root))
 
 
 def normalize_detections(spark: SparkSession, root: str) -> DataFrame:
@@ -105,8 +113,7 @@ def summarize_detections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _received(spark: SparkSession, root: str) -> DataFrame:
-    requests = distinct_requests(tables.read_table(spark, root, "predict_requests"))
-    return requests.select("request_id", F.to_date("received_at").alias("day"))
+    return received_days(tables.read_table(spark, root, "predict_requests"))
 
 
 def class_counts(spark: SparkSession, root: str) -> DataFrame:

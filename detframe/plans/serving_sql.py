@@ -32,7 +32,7 @@ decoded AS (
   SELECT request_id, received_at,
          CASE WHEN is_bin THEN 'binary-body' WHEN is_obj AND has_ref THEN 's3-reference'
               WHEN is_obj AND b64_type IS NOT NULL THEN 'json-base64' END AS source,
-         CASE WHEN is_obj THEN coalesce(json_extract_string(j, '$.content_type'), 'image/png') ELSE htype END AS content_type,
+         CASE WHEN is_obj AND (has_ref OR b64_type IS NOT NULL) THEN coalesce(json_extract_string(j, '$.content_type'), 'image/png') ELSE htype END AS content_type,
          CASE WHEN is_obj AND has_ref THEN json_extract_string(j, '$.s3_bucket') END AS s3_bucket,
          CASE WHEN is_obj AND has_ref THEN json_extract_string(j, '$.s3_key') END AS s3_key,
          CASE WHEN is_bin THEN {_b64len('body')}

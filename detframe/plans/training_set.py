@@ -55,8 +55,7 @@ def label_bodies(normalized: DataFrame, class_ids: dict[str, int] | None = None)
     """Label file bodies of images that have a size and no NULL box value."""
     encoded = ds.label_lines_text(ds.encode_classes(normalized.where(~F.col("missing")), class_ids))
     null_value = F.col("cx").isNull() | F.col("cy").isNull() | F.col("w").isNull() | F.col("h").isNull()
-    clean = encoded.groupBy("image_id").agg(F.bool_or(null_value).alias("_has_null")).where(~F.col("_has_null"))
-    return ds.build_label_files(encoded.join(clean.select("image_id"), "image_id", "left_semi"))
+    return ds.build_label_files(encoded.withColumn("text", F.when(~null_value, F.col("text"))))
 
 
 @dataclass

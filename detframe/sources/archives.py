@@ -5,39 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MEMBER_SCHEMA = "run_name string, member_no int, member string, is_file boolean, size bigint, content binary"
+MEMBER_SCHEMA = "run_name string, member_no int, member string, is_file boolean, size bigint, content binary, error string"
 
-# Members larger than this keep their size but not their bytes (model weights).
-MAX_MEMBER_BYTES = 16 << 20
+# The members whose bytes are read, whatever their size; others, such as model weights, keep only their size.
+WANTED_MEMBERS = ("results.csv", "results.png")
 
 
-def expand_archives(archives: DataFrame, max_member_bytes: int = MAX_MEMBER_BYTES) -> DataFrame:
-    """(run_name, content) archive rows -> one row per archive member, in archive order."""
+def expand_archives(archives: DataFrame, wanted: tuple[str, ...] = WANTED_MEMBERS) -> DataFrame:
+    """(run_name, content) archive rows -> one row per archive member, in archive order.
+
+    An archive that cannot be read to its end adds a row with only the run and
+    an ``error``.
+    """
 
     def members(batches):
         import io
         import tarfile
+        import zlib
 
         import pyarrow as pa
 
         for batch in batches:
-            out = {k: [] for k in ("run_name", "member_no", "member", "is_file", "size", "content")}
             for run, blob in zip(batch.column("run_name").to_pylist(), batch.column("content").to_pylist()):
+                out = []
                 try:
                     with tarfile.open(fileobj=io.BytesIO(blob or b""), mode="r:*") as tar:
-                        for i, m in enumerate(tar.getmembers()):
-                            data = None
-                            if m.isfile() and m.size <= max_member_bytes:
-                                fh = tar.extractfile(m)
-                                data = fh.read() if fh else None
-                            for k, v in (("run_name", run), ("member_no", i), ("member", m.name), ("is_file", m.isfile()),
-                                         ("size", m.size), ("content", data)):
-                                out[k].append(v)
-                except (tarfile.TarError, OSError, EOFError):
-                    continue
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("run_name", pa.string()), ("member_no", pa.int32()), ("member", pa.string()),
-                ("is_file", pa.bool_()), ("size", pa.int64()), ("content", pa.binary())]))
+                        for i, m in enumerate(tar):
+                            read = m.isfile() and m.name.rsplit("/", 1)[-1] in wanted
+                            out.append({"run_name": run, "member_no": i, "member": m.name, "is_file": m.isfile(),
+                                        "size": m.size, "content": tar.extractfile(m).read() if read else None})
+                except (tarfile.TarError, OSError, EOFError, zlib.error) as exc:
+                    out.append({"run_name": run, "error": f"{type(exc).__name__}: {exc}"})
+                yield pa.RecordBatch.from_pylist(out, schema=pa.schema([
+                    ("run_name", pa.string()), ("member_no", pa.int32()), ("member", pa.string()), ("is_file", pa.bool_()),
+                    ("size", pa.int64()), ("content", pa.binary()), ("error", pa.string())]))
 
     return archives.select("run_name", "content").mapInArrow(members, MEMBER_SCHEMA)
 

@@ -24,6 +24,10 @@ def _filesystem(path: str):
         path = path[len("file:"):]
         while path.startswith("//"):
             path = path[1:]
+    if path.startswith("dbfs:/"):
+        return pafs.LocalFileSystem(), "/dbfs/" + path[len("dbfs:/"):].lstrip("/")
+    if path.startswith(("s3a://", "s3n://")):
+        path = "s3" + path[3:]
     if "://" in path:
         return pafs.FileSystem.from_uri(path)
     return pafs.LocalFileSystem(), path

@@ -14,22 +14,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read by fewer tasks than the cluster has cores.
-
-    A table stored as one large row group is scanned by a single task; before
-    CPU-heavy per-row parsing it is worth one round-robin shuffle to use every
-    core.  Inputs that already span enough partitions are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def label_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Raw label lines, spread over all cores for parsing."""
-    return spread(read_table(spark, root, "label_lines"))
+    """Raw label lines."""
+    return read_table(spark, root, "label_lines")
 
 
 def image_objects(spark: SparkSession, root: str, bucket: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ def _read_text(path: str) -> str | None:
     try:
         with fs.open_input_stream(target) as fh:
             return fh.read().decode("utf-8")
-    except (FileNotFoundError, OSError):
+    except FileNotFoundError:
         return None
 
 

@@ -111,7 +111,7 @@ def test_evaluation_by_day_matches_single_day_runs(spark, sf001):
     inputs = evaluation.Inputs(spark, sf001)
     from detframe.plans import serving
     from detframe.sources import tables
-    ids = serving.distinct_requests(tables.read_table(spark, sf001, "predict_requests")).where(
+    ids = tables.read_table(spark, sf001, "predict_requests").dropDuplicates(["request_id"]).where(
         F.to_date("received_at") == F.lit(day)).select("request_id")
     matched = inputs.matched().join(ids, "request_id", "left_semi")
     counts = inputs.item_truth.join(ids, "request_id", "left_semi").groupBy("class_name").agg(F.count(F.lit(1)).alias("n_truth"))
