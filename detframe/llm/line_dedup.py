@@ -80,8 +80,9 @@ def drop_shared_lines(
     kept = F.transform(F.array(_lines(F.col("body"))), lambda lines: F.struct(
         F.size(lines).cast("long").alias("n_lines"), F.array_join(_without(lines, F.col("dropped")), "\n").alias("text")
     ))[0]
+    # The list of dropped lines grows with the corpus, so the join is the same at every size.
     return (
-        named.join(checkpoint(dropped), F.col("id") == F.col("_id"), "left")
+        named.join(checkpoint(dropped).hint("merge"), F.col("id") == F.col("_id"), "left")
         .withColumn("dropped", F.coalesce("dropped", none))
         .withColumn("kept", kept)
         .select(
