@@ -13,19 +13,19 @@ new ones take a forward pass.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from detframe.session import checkpoint
 
 UNDETERMINED = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 WORD_START = "▁"
 # Longer words are scored in parts of this many characters, so that no probability underflows.
 PART_CHARS = 40
@@ -196,18 +196,18 @@ def predict_texts(texts: list[str | None], scores: WordScores) -> list[tuple[str
 
 
 def _sample(docs: DataFrame, text_col: str, language_col: str, per_language: int) -> DataFrame:
-    """About ``per_language`` labelled texts of each language, the same ones on every run."""
+    """About ``per_language`` different labelled texts of each language, the same ones on every run."""
     labelled = docs.where(F.col(text_col).isNotNull() & F.col(language_col).isNotNull()).select(
         F.col(language_col).alias("language"), F.col(text_col).alias("body")
     )
     # Written down, so that Spark knows how small it is and does not shuffle the texts to join it.
     rates = checkpoint(
         labelled.groupBy("language")
-        .count()
-        .select("language", F.least(F.lit(1.0), F.lit(float(per_language)) / F.col("count")).alias("rate"))
+        .agg(F.approx_count_distinct("body").alias("texts"))
+        .select("language", F.least(F.lit(1.0), F.lit(float(per_language)) / F.greatest("texts", F.lit(1))).alias("rate"))
     )
     drawn = F.pmod(F.xxhash64("body"), F.lit(1_000_000)) < F.col("rate") * 1_000_000
-    return labelled.join(rates, "language").where(drawn).select("language", "body")
+    return labelled.join(rates, "language").where(drawn).select("language", "body").distinct()
 
 
 def train(
@@ -220,7 +220,7 @@ def train(
 ) -> PieceModel:
     """Learn piece probabilities from the labelled rows of ``docs``.
 
-    At most about ``per_language`` texts of each language are used.  Only sums
+    About ``per_language`` different texts of each language are used at most.  Only sums
     by language and piece reach the driver, as many as the vocabulary has
     pieces.  Rows without text or language are ignored.
     """

@@ -1,7 +1,7 @@
 """Secret scan with a random forest that removes false positives.
 
-Candidates are long strings that mix letters and digits, and values assigned to
-names such as ``password``.  Most such strings are no secrets: digests, ids,
+Candidates are long strings that mix letters and digits, and quoted values
+assigned to names such as ``password``.  Most such strings are no secrets: digests, ids,
 file names, placeholders.  A random forest tells them apart by length, character
 transitions, how much of the string dictionary words cover, the path of the file
 and the neighbouring words.  It is trained on labelled findings.
@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from detframe.session import checkpoint
 
+# Names whose quoted values are candidates whatever they look like.
+SECRET_NAMES = r"(?:passw(?:or)?d|pwd|secret|token|api[_-]?key)"
 CANDIDATE = re.compile(
-    r"""(?<![A-Za-z0-9+/_.=-]) (?=[A-Za-z+/_.=-]*\d) (?=[\d+/_.=-]*[A-Za-z]) [A-Za-z0-9+/_.=-]{16,}
-      | (?<=password[ ]=[ ]["']) [^\s"']{8,} | (?<=password=["']) [^\s"']{8,}""",
+    rf"""(?<![A-Za-z0-9+/_.=-]) (?=[A-Za-z+/_.=-]*\d) (?=[\d+/_.=-]*[A-Za-z]) (?P<mixed>[A-Za-z0-9+/_.=-]{{16,}})
+      | {SECRET_NAMES} ["']? [ ]?[=:][ ]? ["'] (?P<assigned>[^\s"']{{8,}})""",
     re.VERBOSE | re.IGNORECASE,
 )
-HAS_DIGIT = re.compile(r"\d")
+MAY_HOLD_SOME = re.compile(rf"\d|{SECRET_NAMES}", re.IGNORECASE)
 CLASSES = (("lower", str.islower), ("upper", str.isupper), ("digit", str.isdigit))
 # Words beside a candidate or in its path that speak for or against a secret.
 SECRET_WORDS = re.compile(r"token|secret|passw|key|auth|credential|bearer|private", re.IGNORECASE)
@@ -94,13 +96,14 @@ def candidates(
         for batch in batches:
             rows = []
             for key, text, path in zip(batch[id_col], batch["_text"], batch["_path"], strict=True):
-                if not text or not HAS_DIGIT.search(text) and "password" not in text.lower():
+                if not text or not MAY_HOLD_SOME.search(text):
                     continue
                 for found in CANDIDATE.finditer(text):
-                    before = text[max(0, found.start() - NEIGHBOUR_CHARS) : found.start()]
-                    after = text[found.end() : found.end() + NEIGHBOUR_CHARS]
-                    features = describe(found.group(), before, after, path or "", dictionary)
-                    rows.append((key, found.start(), found.end(), found.group(), features))
+                    start, end = found.span(found.lastgroup)
+                    before = text[max(0, start - NEIGHBOUR_CHARS) : start]
+                    after = text[end : end + NEIGHBOUR_CHARS]
+                    features = describe(text[start:end], before, after, path or "", dictionary)
+                    rows.append((key, start, end, text[start:end], features))
             yield pd.DataFrame(rows, columns=[id_col, "start", "end", "candidate", "features"])
 
     path = F.col(path_col).cast("string") if path_col else F.lit("")

@@ -52,6 +52,7 @@ def test_language_of_odd_texts(spark):
     assert len(found) == 6
     assert {r["doc_id"]: r["lang_pred"] for r in found if r["doc_id"] in (1, 2, 3)} == {1: "und", 2: "und", 3: "und"}
     assert next(r["lang_pred"] for r in found if r["doc_id"] is None) == "en"
+    assert language.predict_texts(["² ½ Ⅷ"], language.WordScores(model)) == [("und", 0.0)]
     assert all(0 <= r["score"] <= 1 for r in found)
     untrained = language.train(docs.limit(0), language.vocabulary())
     assert {r["lang_pred"] for r in language.identify(odd_texts(spark), untrained).collect()} == {"und"}
@@ -99,3 +100,18 @@ def test_forest_removes_false_positives(spark):
     )
     found = [(r["doc_id"], r["secret"], r["start"]) for r in secret_scan.find_secrets(docs, forest, frozenset({"report"})).collect()]
     assert found == [(1, held_out, 12)]
+
+
+def test_quoted_values_of_secret_names_are_candidates(spark):
+    # Made-up settings.
+    texts = ['{"db_password": "correcthorsebattery"}', "API_KEY='onlylettershere'", 'name = "correcthorsebattery"']
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secret_scan.candidates(docs, frozenset()).collect()
+    assert [(r["doc_id"], r["candidate"]) for r in found] == [(0, "correcthorsebattery"), (1, "onlylettershere")]
+    assert all(texts[r["doc_id"]][r["start"] : r["end"]] == r["candidate"] for r in found)
+
+
+def test_language_sample_counts_a_copied_text_once(spark):
+    docs = spark.createDataFrame([("the cat", "en")] * 500 + [("a dog", "en")], "text string, lang string")
+    sample = language._sample(docs, "text", "lang", per_language=1000).collect()
+    assert sorted(r["body"] for r in sample) == ["a dog", "the cat"]
