@@ -163,7 +163,7 @@ def box_area_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_annotations(spark: SparkSession, current: DataFrame, increment: DataFrame, table_root: str) -> DataFrame:
-    """Create the bucketed curated table from ``current``, then merge ``increment`` into it.
+    """Create the curated table from ``current``, then merge ``increment`` into it.
 
     Every image present in the increment ends up with exactly the increment's
     rows; all other images keep their rows.  See ``sources.versioned``.

@@ -23,7 +23,7 @@ from detframe.operators.ranking import sample_ids, split_ids
 from detframe.plans.curation import curated
 from detframe.schemas import CLASS_IDS, RAW_BUCKET
 from detframe.session import checkpoint, fresh_dir
-from detframe.sources import files, tables
+from detframe.sources import files, sinks, tables
 
 MANIFEST_NAME = "data.yaml"
 
@@ -247,9 +247,14 @@ def _head_bytes(objects: DataFrame) -> DataFrame:
 
 
 def dataset_preparation(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
-    """Sample, split, size, normalize, render and export; one row per selected image."""
+    """Sample, split, size, normalize, render and export; one row per selected image.
+
+    The raw lines are parsed once, into a curated table that all steps read.
+    """
+    table_path = f"{fresh_dir(spark, 'curated')}/annotations"
+    sinks.write_table(curated(spark, root), table_path)
     objects = _objects(spark, root)
-    result, _ = prepare_dataset(spark, curated(spark, root), objects, fresh_dir(spark, "datasets"),
+    result, _ = prepare_dataset(spark, tables.annotations(spark, table_path), objects, fresh_dir(spark, "datasets"),
                                 content=_head_bytes(objects), n=n)
     return result.status.select("image_id", "split", "ok", "error", "body")
 

@@ -71,12 +71,14 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def checkpoint(df):
+def checkpoint(df, *partition_by: str):
     """Cut lineage: write the frame as Parquet in the shared folder and read it back.
 
     The plan runs once, the written table survives the loss of any executor,
-    and later stages read only the columns they need.
+    and later stages read only the columns they need.  With ``partition_by``
+    columns, a filter on them reads only the files it needs.
     """
     path = f"{shared_dir(df.sparkSession)}/detframe/stage/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)

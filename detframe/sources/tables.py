@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from detframe.schemas import ANNOTATION_SCHEMA
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -14,6 +16,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def annotations(spark: SparkSession, path: str) -> DataFrame:
+    """The curated annotation table at ``path``; a table without rows is an error."""
+    found = spark.read.schema(ANNOTATION_SCHEMA).parquet(path)
+    if found.isEmpty():
+        raise ValueError(f"no annotations in {path}")
+    return found
+
+
 def label_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw label lines."""
     return read_table(spark, root, "label_lines")

@@ -1,91 +1,99 @@
-"""A curated table stored as image buckets with versioned manifests.
-
-Rows live in bucket folders (``bucket = pmod(xxhash64(image_id), n)``).  A
-version is a manifest listing one folder per bucket; a merge writes new
-folders only for the buckets it touches, then commits by writing the next
-manifest and moving the ``CURRENT`` pointer to it.  Readers resolve the
-pointer first, so they see the old or the new version, never a mix.
+"""A table of image rows whose merges write only what they bring.
+
+A version is a list of layers, the oldest first.  A layer is a folder with new
+rows and the ids of the images whose earlier rows they replace.  Readers take
+the newest version and leave out what a later layer replaces, so they see a
+whole merge or none of it.  A version number can be published only once, so of
+two merges at the same time the second adds its layer to the version of the
+first.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from detframe.sources.files import _filesystem, write_text_file
 
-DEFAULT_BUCKETS = 64
 
+def newest_version(root: str) -> tuple[int, list[str]]:
+    """The number of the newest version and its layers; 0 and none if there is no table."""
+    import pyarrow.fs as pafs
+
+    fs, folder = _filesystem(f"{root}/_versions")
+    found = fs.get_file_info(pafs.FileSelector(folder, allow_not_found=True))
+    newest = max((info.base_name for info in found if info.base_name.endswith(".json")), default=None)
+    if newest is None:
+        return 0, []
+    with fs.open_input_stream(f"{folder}/{newest}") as fh:
+        return int(newest.removesuffix(".json")), json.loads(fh.read())
+
+
+def publish(spark: SparkSession, root: str, version: int, layers: list[str]) -> bool:
+    """Make ``layers`` the given version, unless that number is taken.
 
-def _read_text(path: str) -> str | None:
-    fs, target = _filesystem(path)
+    The file gets its name by a rename that does not overwrite, which Hadoop's
+    file system does in one step.
+    """
+    draft = f"{root}/_versions/{uuid.uuid4().hex}.draft"
+    write_text_file(draft, json.dumps(layers))
+    sc = spark.sparkContext
+    hadoop, conf = sc._jvm.org.apache.hadoop.fs, sc._jsc.hadoopConfiguration()
+    source, target = hadoop.Path(draft), hadoop.Path(f"{root}/_versions/{version:020d}.json")
+    store = hadoop.FileContext.getFileContext(source.getFileSystem(conf).getUri(), conf)
     try:
-        with fs.open_input_stream(target) as fh:
-            return fh.read().decode("utf-8")
-    except FileNotFoundError:
-        return None
+        store.rename(source, target, sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in error.java_exception.toString():
+            return False
+        raise
+    return True
 
 
-def image_bucket(n: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col("image_id")), F.lit(n)).cast("int")
+def _write_layer(rows: DataFrame, root: str) -> str:
+    folder = f"{root}/layers/{uuid.uuid4().hex}"
+    rows.write.parquet(f"{folder}/rows")
+    written = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    written.select("image_id").distinct().write.parquet(f"{folder}/replaced")
+    return folder
 
 
-def current_manifest(root: str) -> dict | None:
-    pointer = _read_text(f"{root}/CURRENT")
-    if pointer is None:
-        return None
-    return json.loads(_read_text(f"{root}/_manifests/{pointer.strip()}.json"))
+def create(df: DataFrame, root: str) -> None:
+    """Write ``df`` as version 1 of a new table."""
+    if not publish(df.sparkSession, root, 1, [_write_layer(df, root)]):
+        raise FileExistsError(f"there is a table at {root}")
 
 
 def read(spark: SparkSession, root: str, schema) -> DataFrame:
     """The table's current version."""
-    manifest = current_manifest(root)
-    folders = [f for f in (manifest or {}).get("buckets", {}).values() if f]
-    if not folders:
+    _, layers = newest_version(root)
+    if not layers:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
-
-
-def _commit(root: str, buckets: dict, n: int, version: int) -> None:
-    name = f"{version:020d}"
-    write_text_file(f"{root}/_manifests/{name}.json", json.dumps({"version": version, "n": n, "buckets": buckets}))
-    write_text_file(f"{root}/CURRENT", name)
-
-
-def _write_buckets(df: DataFrame, root: str, n: int) -> dict:
-    folder = f"{root}/data/{uuid.uuid4().hex}"
-    tagged = df.withColumn("_bucket", image_bucket(n))
-    touched = [r[0] for r in tagged.select("_bucket").distinct().collect()]
-    tagged.repartition("_bucket").write.partitionBy("_bucket").parquet(folder)
-    return {str(b): f"{folder}/_bucket={b}" for b in touched}
-
-
-def create(df: DataFrame, root: str, n: int = DEFAULT_BUCKETS) -> None:
-    """Write ``df`` as version 1 of a new table."""
-    _commit(root, _write_buckets(df, root, n), n, 1)
+    rows = reduce(DataFrame.unionByName, (
+        spark.read.schema(schema).parquet(f"{layer}/rows").withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)))
+    if len(layers) > 1:
+        replaced = reduce(DataFrame.unionByName, (
+            spark.read.schema("image_id string").parquet(f"{layer}/replaced").select(
+                F.col("image_id").alias("_replaced"), F.lit(n).alias("_by"))
+            for n, layer in enumerate(layers) if n))
+        rows = rows.join(replaced, (F.col("image_id") == F.col("_replaced")) & (F.col("_layer") < F.col("_by")), "left_anti")
+    return rows.drop("_layer")
 
 
 def replace_images(spark: SparkSession, root: str, increment: DataFrame, schema) -> DataFrame:
     """Replace every image the increment touches with the increment's rows.
 
-    Only buckets holding a touched image are rewritten: their untouched
-    images are carried over, the touched ones replaced.  Returns the new version.
+    Writes the increment and its image ids, whatever the size of the table.
+    Returns the new version.
     """
-    manifest = current_manifest(root)
-    n = manifest["n"]
-    touched_ids = increment.select("image_id").distinct().withColumn("_bucket", image_bucket(n))
-    touched_buckets = sorted(r[0] for r in touched_ids.select("_bucket").distinct().collect())
-    old = [manifest["buckets"].get(str(b)) for b in touched_buckets]
-    old = [f for f in old if f]
-    kept = (spark.read.schema(schema).parquet(*old).join(touched_ids.select("image_id"), "image_id", "left_anti")
-            if old else spark.createDataFrame([], schema))
-    merged = kept.unionByName(increment.select(*schema.fieldNames()))
-    buckets = dict(manifest["buckets"])
-    for b in touched_buckets:
-        buckets.pop(str(b), None)
-    buckets.update(_write_buckets(merged, root, n))
-    _commit(root, buckets, n, manifest["version"] + 1)
+    layer = _write_layer(increment.select(*schema.fieldNames()), root)
+    published = False
+    while not published:
+        version, layers = newest_version(root)
+        published = publish(spark, root, version + 1, [*layers, layer])
     return read(spark, root, schema)

@@ -12,6 +12,7 @@ windows and written as the second output.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 from detframe.functions.maps import render_dimensions
 from detframe.operators import monitoring as mon
 from detframe.sources.files import write_text_file
-from detframe.streaming.common import dropped_by_watermark, file_stream, run_until_idle
+from detframe.streaming.common import LateRowLog, dropped_rows, file_stream, run_until_idle
 
 POINT_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()), T.StructField("received_at", T.TimestampType()),
@@ -33,7 +34,7 @@ KEY = ["window_start", "namespace", "metric_name", "dimensions"]
 
 
 def start(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, lateness: str = "10 minutes",
-          files_per_trigger: int = 4, available_now: bool = True):
+          files_per_trigger: int = 4, available_now: bool = True, name: str | None = None):
     points = file_stream(spark, landing, POINT_SCHEMA, files_per_trigger).withColumn(
         "dims", render_dimensions(F.col("dimensions"))).withColumn(
         "endpoint_name", F.try_element_at("dimensions", F.lit("EndpointName")))
@@ -52,6 +53,7 @@ def start(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, late
         alarm_rows(current_windows(batch.sparkSession, out_dir, "Invocation5XXErrors")).write.mode("overwrite").parquet(f"{out_dir}/alarms")
 
     writer = aggs.writeStream.outputMode("update").foreachBatch(commit).option("checkpointLocation", checkpoint)
+    writer = writer.queryName(name) if name else writer
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -78,7 +80,13 @@ def alarm_rows(windows: DataFrame, metric: str = "Invocation5XXErrors", threshol
 def monitor_available(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
                       lateness: str = "10 minutes") -> DataFrame:
     """Run over everything landed; write alarms and the dropped-point count; return the rollup."""
-    query = run_until_idle(start(spark, landing, out_dir, checkpoint, lateness))
+    late = LateRowLog(f"metric-monitoring-{uuid.uuid4().hex}", f"{out_dir}/late_points")
+    spark.streams.addListener(late)
+    try:
+        run_until_idle(start(spark, landing, out_dir, checkpoint, lateness, name=late.query_name))
+        late.finished.wait(60)
+    finally:
+        spark.streams.removeListener(late)
     windows = current_windows(spark, out_dir)
-    write_text_file(f"{out_dir}/late_points.json", json.dumps({"dropped_late_points": dropped_by_watermark(query)}))
+    write_text_file(f"{out_dir}/late_points.json", json.dumps({"dropped_late_points": dropped_rows(spark, late.folder)}))
     return rollup_rows(windows)

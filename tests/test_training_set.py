@@ -7,6 +7,8 @@ from detframe.operators import datasets as ds
 from detframe.operators.ranking import sample_ids, split_ids
 from detframe.plans import training_set as ts
 from detframe.plans import training_set_sql as sql
+from detframe.schemas import ANNOTATION_SCHEMA
+from detframe.sources import tables
 from tests.oracle import assert_matches, duck
 
 CASES = [
@@ -129,3 +131,10 @@ def test_validate_dataset_reasons(spark):
     inv = spark.createDataFrame([(True, 4, 0), (False, 4, 1), (True, 0, 1)], "has_manifest boolean, train_images long, val_images long")
     got = [r.reason for r in ts.validate_dataset_of(inv).collect()]
     assert got == ["no val images", "missing manifest", "no train images"]
+
+
+def test_no_annotations_is_an_error(spark, tmp_path):
+    path = str(tmp_path / "annotations")
+    spark.createDataFrame([], ANNOTATION_SCHEMA).write.parquet(path)
+    with pytest.raises(ValueError, match="no annotations"):
+        tables.annotations(spark, path)

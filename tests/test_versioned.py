@@ -1,6 +1,6 @@
-import json
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from detframe.sources import versioned
@@ -9,23 +9,45 @@ SCHEMA = T.StructType([T.StructField("image_id", T.StringType()), T.StructField(
                        T.StructField("class_name", T.StringType())])
 
 
-def test_replace_images_is_a_new_version(spark, tmp_path):
+@pytest.fixture
+def table(spark, tmp_path):
     root = str(tmp_path / "table")
-    current = spark.createDataFrame([("a", 0, "Car"), ("a", 1, "Van"), ("b", 0, "Car"), ("c", 0, "Truck")], SCHEMA)
-    versioned.create(current, root, n=4)
-    before = versioned.current_manifest(root)
+    rows = [("a", 0, "Car"), ("a", 1, "Van"), ("b", 0, "Car"), ("c", 0, "Truck"), (None, 0, "Car")]
+    versioned.create(spark.createDataFrame(rows, SCHEMA), root)
+    return root
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_merge_replaces_images_and_writes_only_the_increment(spark, table):
+    _, before = versioned.newest_version(table)
     increment = spark.createDataFrame([("a", 5, "Cyclist"), ("d", 0, "Car")], SCHEMA)
-    after_df = versioned.replace_images(spark, root, increment, SCHEMA)
-    got = sorted(tuple(r) for r in after_df.collect())
-    assert got == [("a", 5, "Cyclist"), ("b", 0, "Car"), ("c", 0, "Truck"), ("d", 0, "Car")]
-    after = versioned.current_manifest(root)
-    assert after["version"] == before["version"] + 1
-    # Buckets without a touched image keep their folders from the earlier version.
-    touched = {str(b[0]) for b in increment.select(versioned.image_bucket(4)).distinct().collect()}
-    for bucket, folder in before["buckets"].items():
-        if bucket not in touched:
-            assert after["buckets"][bucket] == folder
-    # The earlier version stays readable from its manifest.
-    old = json.load(open(os.path.join(root, "_manifests", f"{before['version']:020d}.json")))
-    rows = spark.read.schema(SCHEMA).parquet(*old["buckets"].values()).collect()
-    assert sorted(tuple(r) for r in rows) == sorted(tuple(r) for r in current.collect())
+    got = _rows(versioned.replace_images(spark, table, increment, SCHEMA))
+    assert got == sorted([("a", 5, "Cyclist"), ("b", 0, "Car"), ("c", 0, "Truck"), ("d", 0, "Car"), (None, 0, "Car")], key=str)
+    version, layers = versioned.newest_version(table)
+    assert version == 2 and layers[:-1] == before
+    assert _rows(spark.read.schema(SCHEMA).parquet(f"{layers[-1]}/rows")) == _rows(increment)
+
+
+def test_later_merges_win(spark, table):
+    for n in (7, 8):
+        merged = versioned.replace_images(spark, table, spark.createDataFrame([("a", n, "Van")] * 2, SCHEMA), SCHEMA)
+    assert [r for r in _rows(merged) if r[0] == "a"] == [("a", 8, "Van")] * 2
+
+
+def test_merges_at_the_same_time_both_count(spark, table, monkeypatch):
+    stale, newest = versioned.newest_version(table), versioned.newest_version
+    versioned.replace_images(spark, table, spark.createDataFrame([("b", 9, "Van")], SCHEMA), SCHEMA)
+    seen = [stale]  # the second merge first sees the version from before the other one
+    monkeypatch.setattr(versioned, "newest_version", lambda root: seen.pop() if seen else newest(root))
+    merged = versioned.replace_images(spark, table, spark.createDataFrame([("c", 9, "Van")], SCHEMA), SCHEMA)
+    assert {r for r in _rows(merged) if r[0] in ("b", "c")} == {("b", 9, "Van"), ("c", 9, "Van")}
+
+
+def test_a_table_is_not_created_twice(spark, table):
+    with pytest.raises(FileExistsError):
+        versioned.create(spark.createDataFrame([], SCHEMA), table)
+    assert versioned.newest_version(table)[0] == 1
+    assert versioned.newest_version(os.path.join(table, "none")) == (0, [])
