@@ -62,6 +62,7 @@ def label_bodies(normalized: DataFrame, class_ids: dict[str, int] | None = None)
 class Export:
     version_path: str
     status: DataFrame
+    files: DataFrame
     manifest_written: bool
 
 
@@ -105,8 +106,8 @@ def run_export(spark: SparkSession, annotations: DataFrame, objects: DataFrame,
         F.concat(F.lit(f"{version_path}/images/"), "split", F.lit("/"), "image_id", F.lit(".png")).alias("path"),
         "content", "source",
     )
-    results = files.write_named_files(label_files.unionByName(image_files), "path", "content", "source",
-                                      keep=("image_id", "kind"))
+    results = checkpoint(files.write_named_files(label_files.unionByName(image_files), "path", "content", "source",
+                                                 keep=("image_id", "kind")))
     written = results.groupBy("image_id").agg(
         F.bool_and("ok").alias("_written"),
         F.first(F.when(~F.col("ok"), F.col("error")), ignorenulls=True).alias("_write_error"),
@@ -122,11 +123,19 @@ def run_export(spark: SparkSession, annotations: DataFrame, objects: DataFrame,
     manifest_written = failures == 0
     if manifest_written:
         files.write_text_file(f"{version_path}/{MANIFEST_NAME}", manifest_text(version_path, {v: k for k, v in class_ids.items()}))
-    return Export(version_path, persisted, manifest_written)
+    return Export(version_path, persisted, results, manifest_written)
+
+
+def exported_files(spark: SparkSession, result: Export) -> DataFrame:
+    """(key) of every file an export stored, from the table of its writes; storage is not listed."""
+    start = len(result.version_path) + 2
+    stored = result.files.where("ok").select(F.substr("path", F.lit(start)).alias("key"))
+    manifest = spark.range(int(result.manifest_written)).select(F.lit(MANIFEST_NAME).alias("key"))
+    return stored.unionByName(manifest)
 
 
 def listing(spark: SparkSession, folder: str) -> DataFrame:
-    """(key, size) of every file under ``folder``; contents are not read."""
+    """(key, size) of every file under ``folder``, for datasets exported elsewhere; contents are not read."""
     name = folder.rstrip("/").rsplit("/", 1)[-1]
     found = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
              .select("path", "length"))
@@ -235,7 +244,7 @@ def prepare_dataset(spark: SparkSession, annotations: DataFrame, objects: DataFr
     training step must refuse the dataset unless ``ok`` holds.
     """
     result = run_export(spark, annotations, objects, dest_root, content, image_root, n, seed, fraction)
-    verdict = validate_dataset_of(dataset_inventory_of(listing(spark, result.version_path))).collect()[0].asDict()
+    verdict = validate_dataset_of(dataset_inventory_of(exported_files(spark, result))).collect()[0].asDict()
     if not verdict["ok"]:
         log.warning("dataset %s refused: %s", result.version_path, verdict["reason"])
     return result, verdict
@@ -261,12 +270,12 @@ def dataset_preparation(spark: SparkSession, root: str, n: int | None = None) ->
 
 def dataset_inventory(spark: SparkSession, root: str) -> DataFrame:
     result = _export(spark, root)
-    return dataset_inventory_of(listing(spark, result.version_path))
+    return dataset_inventory_of(exported_files(spark, result))
 
 
 def validate_dataset(spark: SparkSession, root: str) -> DataFrame:
     result = _export(spark, root)
-    return validate_dataset_of(dataset_inventory_of(listing(spark, result.version_path)))
+    return validate_dataset_of(dataset_inventory_of(exported_files(spark, result)))
 
 
 def class_balance_by_split(spark: SparkSession, root: str) -> DataFrame:

@@ -113,6 +113,7 @@ def test_export_writes_files_and_manifest(spark, tmp_path):
             assert fh.read() == r.body
     assert os.path.exists(f"{result.version_path}/data.yaml")
     inv = ts.dataset_inventory_of(ts.listing(spark, result.version_path)).collect()[0]
+    assert inv == ts.dataset_inventory_of(ts.exported_files(spark, result)).collect()[0]
     assert (inv.train_images, inv.val_images, inv.train_labels, inv.val_labels, inv.has_manifest, inv.total_objects) == (4, 1, 4, 1, True, 11)
 
 
