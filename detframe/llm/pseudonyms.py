@@ -29,7 +29,7 @@ PERSONAL = re.compile(
     r"""
       (?P<email> (?<![\w.+-]) [\w.+-]{1,64} @ (?:[A-Za-z0-9-]{1,63}\.){1,8} [A-Za-z]{2,24} (?![\w-]) )
     | (?P<account> (?<![A-Za-z0-9]) [A-Z]{2}\d{2} (?:[ ]?[A-Z0-9]{4}){2,7} (?:[ ]?[A-Z0-9]{1,3})? (?![A-Za-z0-9]) )
-    | (?P<date> (?<![\w./-]) (?:\d{4}-\d{2}-\d{2} | \d{2}/\d{2}/\d{4} | \d{2}\.\d{2}\.\d{4}) (?![\w/-]|\.\d) )
+    | (?P<date> (?<![\w./-]) (?:\d{4}-\d{1,2}-\d{1,2} | \d{1,2}/\d{1,2}/\d{4} | \d{1,2}\.\d{1,2}\.\d{4}) (?!(?!T\d)[\w/-]|\.\d) )
     | (?P<address> (?<![\w.]) \d{1,3} (?:\.\d{1,3}){3} (?![\w]|\.\d) )
     | (?P<social> (?<![\w-]) \d{3}-\d{2}-\d{4} (?![\w-]) )
     | (?P<phone> (?<![\w+]) (?: \+\d{1,3}[ .-]? (?:\(\d{1,4}\)[ .-]?)? \d{2,4} (?:[ .-]?\d{2,4}){1,4}
@@ -39,6 +39,13 @@ PERSONAL = re.compile(
     re.VERBOSE,
 )
 MAY_HOLD_SOME = re.compile(r"[@\d]")
+# How cards are printed: unbroken, in fours, or as 4-6-5 and 4-6-4 digits.
+PRINTED_CARD = re.compile(r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)")
+LONG_GROUPS = re.compile(r"\d{4,}(?:[ -]\d{4,})*(?!\d)")
+PART_OF_DATE = re.compile(r"[./]\d")
+FIRST_GROUP = re.compile(r"\W?\w*")
+# No value is longer than this.
+MOST_CHARS = 700
 
 
 class Feistel:
@@ -112,7 +119,7 @@ def _in_shape(digits: str, shape: str) -> str:
 
 def _card(text: str, cipher: Feistel, back: bool) -> str | None:
     digits = re.sub(r"\D", "", text)
-    if luhn_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
+    if len(digits) < 13 or luhn_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
         return None
     payload = digits[0] + permute_characters(digits[1:-1], cipher, "card", back)
     return _in_shape(payload + luhn_digit(payload), text)
@@ -161,22 +168,26 @@ def _phone(text: str, cipher: Feistel, back: bool) -> str | None:
 def _date(text: str, cipher: Feistel, back: bool) -> str | None:
     """Day before month, or month before day where only that is a date."""
     mark = next(c for c in text if not c.isdigit())
+    parts = text.split(mark)
     for order in ("%Y-%m-%d",) if mark == "-" else (f"%d{mark}%m{mark}%Y", f"%m{mark}%d{mark}%Y"):
-        values = dict(zip(order.replace(mark, "").replace("%", ""), map(int, text.split(mark)), strict=True))
+        fields = order.replace(mark, "").replace("%", "")
+        values = dict(zip(fields, map(int, parts), strict=True))
         try:
             day = date(values["Y"], values["m"], values["d"])
         except ValueError:
             continue
         if not FIRST_DAY <= day <= LAST_DAY:
             return None
-        # Only dates that read the same way round are exchanged, so that a pseudonym can be turned back.
+        # Only dates that read the same way round and have as many digits are exchanged, so that a pseudonym can be turned back.
         days = (LAST_DAY - FIRST_DAY).days + 1
         number = (day - FIRST_DAY).days
         while True:
             number = cipher.permute(number, days, "date" + order, back)
             found = FIRST_DAY + timedelta(number)
-            if order[1] != "m" or found.day > 12:
-                return f"{found:{order}}"
+            values = {"Y": found.year, "m": found.month, "d": found.day}
+            new = [f"{values[field]:0{len(part)}d}" for field, part in zip(fields, parts, strict=True)]
+            if (order[1] != "m" or found.day > 12) and all(len(a) == len(b) for a, b in zip(new, parts, strict=True)):
+                return mark.join(new)
     return None
 
 
@@ -196,19 +207,65 @@ KINDS: dict[str, Callable[[str, Feistel, bool], str | None]] = {
 }
 
 
+def _readings(found: re.Match, inside: bool) -> Iterator[str]:
+    """What a match can stand for, the likeliest first: all of it, or less if other numbers follow the value.
+
+    ``inside`` tells that it begins within an earlier match; then digits count as
+    a card only if they are grouped like one.
+    """
+    text, kind = found.group(), found.lastgroup
+    whole = text
+    if kind == "card":
+        if printed := PRINTED_CARD.match(text):
+            yield printed.group()
+        long = LONG_GROUPS.match(text)
+        whole = long.group() if long else ""
+        if not inside and not PART_OF_DATE.match(found.string, found.end()):
+            yield text
+    if whole:
+        yield whole
+    if kind in ("account", "card", "phone"):
+        for place in reversed(range(len(whole))):
+            if whole[place] in " .-":
+                yield whole[:place]
+
+
+def _next_value(text: str, at: int, cipher: Feistel, back: bool) -> tuple[int, int, int, str, str] | None:
+    """The next valid value from ``at`` on: where the matches around it begin, its start, end and kind, and its pseudonym."""
+    begin = tried = at
+    while found := PERSONAL.search(text, at):
+        start = found.start()
+        inside = start < tried
+        if not inside:
+            begin, tried = start, found.end()
+        for reading in _readings(found, inside):
+            new = KINDS[found.lastgroup](reading, cipher, back)
+            if new is not None:
+                return begin, start, start + len(reading), found.lastgroup, new
+        at = FIRST_GROUP.match(text, start).end()
+    return None
+
+
 def pseudonymise(text: str | None, cipher: Feistel, back: bool = False) -> tuple[str | None, int]:
     """A text with its personal values permuted, and how many there were; ``back`` restores the originals."""
     if not text or not MAY_HOLD_SOME.search(text):
         return text, 0
-    count = 0
-
-    def replaced(found: re.Match) -> str:
-        nonlocal count
-        new = KINDS[found.lastgroup](found.group(), cipher, back)
-        count += new is not None
-        return found.group() if new is None else new
-
-    return PERSONAL.sub(replaced, text), count
+    parts, at, count = [], 0, 0
+    while value := _next_value(text, at, cipher, back):
+        begin, start, end, kind, new = value
+        if begin < start or kind in ("account", "card"):
+            # By chance the new digits can be valid together with a number beside them.  Such
+            # pseudonyms are passed over, since they could not be turned back.
+            low = max(0, begin - 1)
+            before, after = text[low:start], text[end : start + MOST_CHARS]
+            while (again := _next_value(before + new + after, begin - low, cipher, back)) is None or again[1:3] != (
+                start - low,
+                end - low,
+            ):
+                new = KINDS[kind](new, cipher, back)
+        parts += [text[at:start], new]
+        at, count = end, count + 1
+    return "".join([*parts, text[at:]]), count
 
 
 def pseudonymise_documents(

@@ -41,6 +41,43 @@ def test_values_that_are_not_valid_stay(value):
     assert pseudonymise(f"see {value} there", CIPHER) == (f"see {value} there", 0)
 
 
+# Made-up values with other numbers beside them.
+@pytest.mark.parametrize(
+    ("value", "text"),
+    [
+        ("4111 1111 1111 1111", "{} 123"),
+        ("4111 1111 1111 1111", "{} 12/26"),
+        ("4111-1111-1111-1111", "{} 12/26 123"),
+        ("4111111111111111", "{} 123"),
+        ("41111111 11111111", "{} 123"),
+        ("3782 822463 10005", "{} 1234"),
+        ("4111 1111 1111 1111", "2 {}"),
+        ("BE68 5390 0754 7034", "{} 1234 EUR"),
+        ("4111 1111 1111 1111", "XX12 {}"),
+        ("+1 243 555 5526", "{} 1234 5678"),
+        ("2024-03-15", "{}T10:22"),
+        ("3.5.1987", "{}"),
+        ("3/11/1987", "{}"),
+        ("2024-3-15", "{}"),
+    ],
+)
+def test_values_beside_other_numbers_change_and_back(value, text):
+    for key in range(40):
+        cipher = Feistel(str(key))
+        changed, count = pseudonymise(text.format(value), cipher)
+        assert count == 1
+        assert value not in changed
+        assert re.sub(r"\d", "0", changed) == re.sub(r"\d", "0", text.format(value))
+        assert pseudonymise(changed, cipher, back=True) == (text.format(value), 1)
+
+
+def test_a_security_code_does_not_change_the_pseudonym():
+    alone = pseudonymise("4111 1111 1111 1111", CIPHER)[0]
+    assert {pseudonymise(f"4111 1111 1111 1111 {code}", CIPHER)[0] for code in range(100, 1000)} == {
+        f"{alone} {code}" for code in range(100, 1000)
+    }
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.integers(2, 10**20), st.data())
 def test_permutation_has_an_inverse_and_no_fixed_point(size, data):
