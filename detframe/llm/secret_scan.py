@@ -1,8 +1,8 @@
 """Secret scan with a random forest that removes false positives.
 
-Candidates are long strings that mix letters and digits, and quoted values
-assigned to names such as ``password``.  Most such strings are no secrets: digests, ids,
-file names, placeholders.  A random forest tells them apart by length, character
+Candidates are long strings that mix letters and digits, values assigned to names
+such as ``password``, quoted or not, and passwords in connection strings.  Most such
+strings are no secrets: digests, ids, file names, placeholders, plain words.  A random forest tells them apart by length, character
 transitions, how much of the string dictionary words cover, the path of the file
 and the neighbouring words.  It is trained on labelled findings.
 """
@@ -20,14 +20,18 @@ from pyspark.sql import functions as F
 
 from detframe.session import checkpoint
 
-# Names whose quoted values are candidates whatever they look like.
+# Names whose values are candidates whatever they look like.
 SECRET_NAMES = r"(?:passw(?:or)?d|pwd|secret|token|api[_-]?key)"
+ASSIGNED = rf"""{SECRET_NAMES} ["']? [ \t]{{0,20}} (?:=>|:=|[=:]) [ \t]{{0,20}}"""
 CANDIDATE = re.compile(
-    rf"""(?<![A-Za-z0-9+/_.=-]) (?=[A-Za-z+/_.=-]*\d) (?=[\d+/_.=-]*[A-Za-z]) (?P<mixed>[A-Za-z0-9+/_.=-]{{16,}})
-      | {SECRET_NAMES} ["']? [ ]?[=:][ ]? ["'] (?P<assigned>[^\s"']{{8,}})""",
+    rf"""(?: :// [^\s:/@"']{{0,100}} | (?<![\w.+/:-]) [\w.+-]{{1,100}}+ ) : (?P<login>[^\s"'/@][^\s"'/]{{0,200}}) @ (?=[\w\[])
+      | {ASSIGNED} (?: "(?P<double>[^"\n]{{4,}})" | '(?P<single>[^'\n]{{4,}})'
+                     | ["']? (?P<plain>(?:(?![;&,][ ]?\w{{1,30}}[ ]?= | [.,;)}}\]]{{0,4}}(?:\s|\Z)) [^\s"']){{4,}}) )
+      | (?<![A-Za-z0-9+/_.-]) (?=[A-Za-z+/_.-]*\d) (?=[\d+/_.-]*[A-Za-z]) (?![\w.-]{{0,100}}?{ASSIGNED})
+        (?P<mixed>[A-Za-z0-9+/_.-]{{16,}}={{0,2}})""",
     re.VERBOSE | re.IGNORECASE,
 )
-MAY_HOLD_SOME = re.compile(rf"\d|{SECRET_NAMES}", re.IGNORECASE)
+MAY_HOLD_SOME = re.compile(rf"[\d@]|{SECRET_NAMES}", re.IGNORECASE)
 CLASSES = (("lower", str.islower), ("upper", str.isupper), ("digit", str.isdigit))
 # Words beside a candidate or in its path that speak for or against a secret.
 SECRET_WORDS = re.compile(r"token|secret|passw|key|auth|credential|bearer|private", re.IGNORECASE)
@@ -49,6 +53,7 @@ FEATURES = (
     "digest_word",
     "placeholder",
     "assigned",
+    "login",
 )
 
 
@@ -83,6 +88,7 @@ def describe(candidate: str, before: str, after: str, path: str, dictionary: fro
         float(DIGEST_WORDS.search(before) is not None or DIGEST_WORDS.search(after) is not None),
         float(PLACEHOLDER_WORDS.search(candidate) is not None),
         float(re.search(r"[=:]\s*[\"']?$", before) is not None),
+        float(after.startswith("@") and re.search(r"://[^\s/@]*$", before) is not None),
     ]
 
 

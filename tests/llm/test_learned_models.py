@@ -111,6 +111,25 @@ def test_quoted_values_of_secret_names_are_candidates(spark):
     assert all(texts[r["doc_id"]][r["start"] : r["end"]] == r["candidate"] for r in found)
 
 
+def test_unquoted_values_and_passwords_in_connection_strings_are_candidates(spark):
+    # Made-up settings.
+    expected = {
+        "password: hunter2": "hunter2",
+        "token: onlylettershere": "onlylettershere",
+        "MY_SERVICE_V2_PASSWORD=hunter2": "hunter2",
+        "DB_TOKEN=abcdefgh12345678": "abcdefgh12345678",
+        "Server=a;Password=letmein;Database=b": "letmein",
+        "(pwd=letmein).": "letmein",
+        'password = "correct horse battery"': "correct horse battery",
+        "postgres://app:letmein@db.internal/shop": "letmein",
+        "redis://:p@ssw0rd@localhost:6379": "p@ssw0rd",
+        "use app:letmein@db": "letmein",
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = secret_scan.candidates(docs, frozenset()).orderBy("doc_id", "start").collect()
+    assert [(r["doc_id"], r["candidate"]) for r in found] == list(enumerate(expected.values()))
+
+
 def test_language_sample_counts_a_copied_text_once(spark):
     docs = spark.createDataFrame([("the cat", "en")] * 500 + [("a dog", "en")], "text string, lang string")
     sample = language._sample(docs, "text", "lang", per_language=1000).collect()
