@@ -187,8 +187,13 @@ def nystroem_map(strings: list[str], landmarks: Landmarks) -> np.ndarray:
     return vectors @ np.diag(1 / np.sqrt(np.maximum(values, 0.1))) @ vectors.T
 
 
-def fit_margin(features: np.ndarray, label: np.ndarray, cost: float = 1.0, rounds: int = 30) -> np.ndarray:
-    """Weights and bias of a linear support vector machine with squared hinge loss, by Newton steps."""
+def fit_margin(
+    features: np.ndarray, label: np.ndarray, stands_for: np.ndarray, cost: float = 1.0, rounds: int = 30
+) -> np.ndarray:
+    """Weights and bias of a linear support vector machine with squared hinge loss, by Newton steps.
+
+    Each row counts as often as the number of texts that it stands for.
+    """
     x = np.column_stack([features, np.ones(len(features))])
     y = np.where(label > 0, 1.0, -1.0)
     weight = np.zeros(x.shape[1])
@@ -196,22 +201,24 @@ def fit_margin(features: np.ndarray, label: np.ndarray, cost: float = 1.0, round
     penalty[-1, -1] = 1e-6
     for _ in range(rounds):
         inside = y * (x @ weight) < 1
-        step = np.linalg.solve(penalty + cost * x[inside].T @ x[inside], cost * x[inside].T @ y[inside])
+        counted = cost * x[inside].T * stands_for[inside]
+        step = np.linalg.solve(penalty + counted @ x[inside], counted @ y[inside])
         if np.allclose(step, weight, atol=1e-8):
             break
         weight = step
     return weight
 
 
-def fit_curve(margin: np.ndarray, label: np.ndarray, rounds: int = 50) -> tuple[float, float]:
+def fit_curve(margin: np.ndarray, label: np.ndarray, stands_for: np.ndarray, rounds: int = 50) -> tuple[float, float]:
     """Slope and offset of the logistic curve that best turns margins into probabilities."""
     x = np.column_stack([margin, np.ones(len(margin))])
-    target = np.where(label > 0, (label.sum() + 1) / (label.sum() + 2), 1 / (len(label) - label.sum() + 2))
+    toxic, clean = stands_for @ label, stands_for @ (1 - label)
+    target = np.where(label > 0, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
     weight = np.array([1.0, 0.0])
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ weight, -30, 30)))
-        curvature = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
-        step = np.linalg.solve(curvature, x.T @ (p - target) + 1e-3 * (weight - [1.0, 0.0]))
+        curvature = (x * (stands_for * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
+        step = np.linalg.solve(curvature, x.T @ (stands_for * (p - target)) + 1e-3 * (weight - [1.0, 0.0]))
         weight = weight - step
     return float(weight[0]), float(weight[1])
 
@@ -256,6 +263,8 @@ def train(
     """Fit the model on about ``per_class`` labelled texts of either class, or all if there are fewer.
 
     ``labels`` has ``(id_col, label_col)`` with 1 for toxic and 0 for clean.
+    Sampled texts are weighted by their class's sampling rate, so that a probability
+    means the same at every table size.
     Texts without a label and labels without a text are ignored.  The driver
     gets the landmarks and one short row of features per sampled text.
     """
@@ -263,9 +272,8 @@ def train(
         F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")
     )
     sizes = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
-    rate = F.when(F.col("label") == 1, min(1.0, per_class / max(1, sizes.get(1, 0)))).otherwise(
-        min(1.0, per_class / max(1, sizes.get(0, 0)))
-    )
+    clean_rate, toxic_rate = (min(1.0, per_class / max(1, sizes.get(label, 0))) for label in (0, 1))
+    rate = F.when(F.col("label") == 1, toxic_rate).otherwise(clean_rate)
     drawn = known.where(F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(1_000_000)) < rate * 1_000_000)
     drawn = checkpoint(drawn.dropDuplicates(["id"]))
     sample = checkpoint(
@@ -287,8 +295,9 @@ def train(
     if label.min(initial=1) == label.max(initial=0):  # one class only, so its share is all there is to learn
         share = float(np.clip(label.mean() if len(label) else 0.5, 0.01, 0.99))
         return ToxicityModel(landmarks, mapping, np.zeros(len(mapping) + 1), 0.0, float(np.log(share / (1 - share))))
-    direction = fit_margin(features @ mapping, label)
-    slope, offset = fit_curve((features @ mapping) @ direction[:-1] + direction[-1], label)
+    stands_for = 1 / np.where(label > 0, toxic_rate, clean_rate)
+    direction = fit_margin(features @ mapping, label, stands_for)
+    slope, offset = fit_curve((features @ mapping) @ direction[:-1] + direction[-1], label, stands_for)
     return ToxicityModel(landmarks, mapping, direction, slope, offset)
 
 

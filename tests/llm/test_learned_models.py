@@ -86,6 +86,23 @@ def test_toxicity_of_odd_texts(spark):
     assert {r["score"] for r in toxicity.score(odd_texts(spark), nothing).collect()} == {0.5}
 
 
+def test_a_sample_gives_the_probabilities_of_all_texts(spark):
+    rng = random.Random(2)
+    rows = []
+    for i in range(6000):  # one in ten is toxic; half of the texts with the telling word are clean
+        toxic = i % 10 == 0
+        told = toxic or rng.random() < 0.11
+        rows.append((i, " ".join(["awful"] * told + rng.choices(["fine", "words", "here"], k=20)), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    asked = spark.createDataFrame([(1, rows[0][1]), (2, "fine words here")], "doc_id long, text string")
+
+    def scores(per_class):
+        model = toxicity.train(docs.drop("toxic"), docs.drop("text"), per_class=per_class)
+        return [r["score"] for r in toxicity.score(asked, model).orderBy("doc_id").collect()]
+
+    assert np.allclose(scores(500), scores(6000), atol=0.1)
+
+
 def test_forest_removes_false_positives(spark):
     rng = random.Random(5)
     rows = []
