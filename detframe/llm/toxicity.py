@@ -34,6 +34,8 @@ DECAY = 0.8
 SPAN = 6
 # Words less similar to a landmark than this do not count for it.
 LEAST_SIMILAR = 0.55
+# Longer words are compared in overlapping pieces; each beginning of a word with up to half as many letters is whole in one.
+PIECE_CHARS = 16
 REMEMBERED_WORDS = 500_000
 WORDS_AT_ONCE = 10_000
 TEXTS_AT_ONCE = 500
@@ -84,13 +86,31 @@ class Landmarks:
     def similarities(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The words with any landmark above the least similarity, and their activations from 0 to 1.
 
-        Marks and digits inside words are ignored.
+        Marks and digits inside words are ignored.  A long word is as similar as its
+        most similar piece, so that its length alone makes it resemble nothing.
         """
         words = [word if word.isalpha() else NOT_LETTERS.sub("", word) for word in words]
-        padded = ("\0" * SPAN).join(["^" + word for word in words]) + "\0" * SPAN
+        active = np.zeros((len(words), len(self.strings)), np.float32)
+        pieces: dict[str, list[int]] = defaultdict(list)
+        for place, word in enumerate(words):
+            marked = "^" + word
+            for at in range(0, max(1, len(word) - PIECE_CHARS // 2), PIECE_CHARS // 2):
+                pieces[marked[at : at + PIECE_CHARS + 1]].append(place)
+        distinct = list(pieces)
+        for at in range(0, len(distinct), WORDS_AT_ONCE):
+            near, found = self._compare(distinct[at : at + WORDS_AT_ONCE])
+            for i, row in zip(near, found, strict=True):
+                places = list(set(pieces[distinct[at + i]]))
+                active[places] = np.maximum(active[places], row)
+        some = np.flatnonzero(active.any(axis=1))
+        return some, active[some]
+
+    def _compare(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``similarities`` of short strings, which have their ``^`` where a word starts."""
+        padded = ("\0" * SPAN).join(words) + "\0" * SPAN
         points = np.frombuffer(padded.encode("utf-32-le", "surrogatepass"), np.uint32)
         code = self.code_of[np.minimum(points, len(self.code_of) - 1)]
-        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1 + SPAN
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + SPAN
         word_of = np.repeat(np.arange(len(words)), lengths)
         starts = np.flatnonzero(code)
         starts = starts[starts < len(code) - SPAN]

@@ -1,5 +1,6 @@
 """Held-out accuracy of the trained operators, and their odd rows."""
 
+import base64
 import os
 import random
 
@@ -103,6 +104,17 @@ def test_a_sample_gives_the_probabilities_of_all_texts(spark):
     assert np.allclose(scores(500), scores(6000), atol=0.1)
 
 
+def test_long_tokens_resemble_only_what_they_contain():
+    landmarks = toxicity.Landmarks(["idiot", "moron", "stupid", "trash", "pathetic"])
+    rng = random.Random(3)
+    tokens = [base64.b64encode(rng.randbytes(2250)).decode().lower() for _ in range(20)]  # made-up images
+    assert landmarks.similarities(tokens)[1].max(initial=0) < 0.2
+    for before in range(30):
+        near, active = landmarks.similarities(["e" * before + "stupid" + "e" * 30])
+        assert len(near) == 1
+        assert active[0].argmax() == 2
+
+
 def test_forest_removes_false_positives(spark):
     rng = random.Random(5)
     rows = []
