@@ -4,8 +4,8 @@ The kernel compares strings by the three-letter subsequences they share.  A
 subsequence with gaps counts less with each character it skips, so an insult
 with inserted characters stays close to its plain form.
 
-Landmarks are the word beginnings that set toxic texts apart from clean ones in
-the labelled sample.  A document is described by how densely its words resemble
+Landmarks are the word beginnings, and whole words of two and three letters, that
+set toxic texts apart from clean ones in the labelled sample.  A document is described by how densely its words resemble
 each landmark, mapped through the landmarks' own kernel matrix (the Nyström
 approximation).  A linear support vector machine separates the two classes, and
 a logistic curve turns its margin into a probability.
@@ -42,6 +42,8 @@ TEXTS_AT_ONCE = 500
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 SPELLED_OUT = re.compile(r"(?<!\S)(?:[^\W\d_] ){2,}[^\W\d_](?!\S)")
 STEM_CHARS = (4, 5, 6, 7, 8)
+# Shorter landmarks are whole words, since many other words begin like them or differ by a letter.
+SHORTEST_WORD = 2
 
 
 def split_words(text: str | None) -> list[str]:
@@ -65,7 +67,8 @@ class Landmarks:
 
     def __init__(self, strings: list[str]):
         self.strings = strings
-        maps = [subsequences(string) for string in self.strings]
+        self.whole_words = {string: place for place, string in enumerate(strings) if len(string) < STEM_CHARS[0]}
+        maps = [{} if string in self.whole_words else subsequences(string) for string in self.strings]
         letters = sorted({letter for found in maps for triple in found for letter in triple})
         codes = {letter: code for code, letter in enumerate(letters, 1)}
         # The last entry is for all characters beyond those of the landmarks.
@@ -79,7 +82,8 @@ class Landmarks:
             a, b, c = (codes[letter] for letter in triple)
             self.row_of[(a * size + b) * size + c] = row
             for column, found in enumerate(maps):
-                self.weights[row, column] = found.get(triple, 0.0) / sum(w * w for w in found.values())
+                if triple in found:
+                    self.weights[row, column] = found[triple] / sum(w * w for w in found.values())
         self.largest = self.weights.max(axis=1, initial=0.0)
         self.size = size
 
@@ -102,6 +106,9 @@ class Landmarks:
             for i, row in zip(near, found, strict=True):
                 places = list(set(pieces[distinct[at + i]]))
                 active[places] = np.maximum(active[places], row)
+        for place, word in enumerate(words):
+            if word in self.whole_words:
+                active[place, self.whole_words[word]] = 1
         some = np.flatnonzero(active.any(axis=1))
         return some, active[some]
 
@@ -244,12 +251,13 @@ def fit_curve(margin: np.ndarray, label: np.ndarray, stands_for: np.ndarray, rou
 
 
 def choose_landmarks(sample: DataFrame, most: int) -> list[str]:
-    """Word beginnings that far more toxic than clean texts of the sample have, the most telling first."""
+    """Word beginnings and short words that far more toxic than clean texts of the sample have, the most telling first."""
     letters = F.split(F.regexp_replace(F.lower("body"), r"[^\p{L}]+", " "), " ")
     words = sample.select("id", "label", F.explode(F.array_distinct(letters)).alias("word")).where(
-        F.char_length("word") >= STEM_CHARS[0]
+        F.char_length("word") >= SHORTEST_WORD
     )
-    stems = F.explode(F.array(*(F.when(F.char_length("word") >= n, F.substring("word", 1, n)) for n in STEM_CHARS)))
+    short = F.when(F.char_length("word") < STEM_CHARS[0], F.col("word"))
+    stems = F.explode(F.array(short, *(F.when(F.char_length("word") >= n, F.substring("word", 1, n)) for n in STEM_CHARS)))
     counts = (
         words.select("id", "label", stems.alias("stem"))
         .where("stem is not null")
@@ -266,7 +274,8 @@ def choose_landmarks(sample: DataFrame, most: int) -> list[str]:
     best = counts.where("toxic >= 3").select("stem", contrast.alias("contrast")).where("contrast > 0")
     chosen: list[str] = []
     for row in best.orderBy(F.desc("contrast"), F.desc(F.char_length("stem")), "stem").limit(20 * most).collect():
-        if not any(row["stem"].startswith(kept) or kept.startswith(row["stem"]) for kept in chosen):
+        stems_only = [kept for kept in chosen if min(len(kept), len(row["stem"])) >= STEM_CHARS[0]]
+        if not any(row["stem"].startswith(kept) or kept.startswith(row["stem"]) for kept in stems_only):
             chosen.append(row["stem"])
     return chosen[:most]
 

@@ -115,6 +115,22 @@ def test_long_tokens_resemble_only_what_they_contain():
         assert active[0].argmax() == 2
 
 
+def test_short_landmarks_are_whole_words_beside_longer_ones():
+    near, active = toxicity.Landmarks(["zob", "stupid"]).similarities(["zob", "z-o-b", "zobel", "zo", "stupid"])
+    assert near.tolist() == [0, 1, 4]
+    assert active.argmax(axis=1).tolist() == [0, 0, 1]
+
+
+def test_insults_of_two_and_three_letters_count(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices(["fine", "words", "here", *[("zob", "qi")[i % 4 // 2]] * (i % 2)], k=20)), i % 2) for i in range(160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.drop("toxic"), docs.drop("text"))
+    texts = ["fine zob here", "fine qi here", "fine zobel here", "fine qin here"]
+    found = toxicity.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
+    assert [r["score"] > 0.5 for r in found.orderBy("doc_id").collect()] == [True, True, False, False]
+
+
 def test_forest_removes_false_positives(spark):
     rng = random.Random(5)
     rows = []
