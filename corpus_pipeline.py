@@ -17,7 +17,10 @@ from detframe.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose language can be told; those without any letter go."""
-    found = language.identify(docs, jobs.learned_languages(docs))
+    model = jobs.learned_languages(docs)
+    if not model.languages:  # nothing was labelled, so no text with letters can be judged
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     rejected = checkpoint(found.where(F.col("lang_pred") == language.UNDETERMINED).select(F.col("doc_id").alias("_rejected")))
     return docs.join(rejected.distinct(), docs["doc_id"] == rejected["_rejected"], "left_anti")
 

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from detframe.llm import jobs, language, secret_scan, toxicity
 from detframe.sources.tables import read_table
 
@@ -59,6 +60,12 @@ def test_language_of_odd_texts(spark):
     assert {r["lang_pred"] for r in language.identify(odd_texts(spark), untrained).collect()} == {"und"}
 
 
+def test_documents_without_language_labels_stay(spark):
+    rows = [(1, "the cat", None), (2, "12 !", None), (3, None, None), (None, "le chat", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["text"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {"the cat", "le chat"}
+
+
 def test_toxicity_of_held_out_documents(spark, sf01):
     found = jobs.toxic_documents(spark, sf01).where("held_out")
     rows = found.join(read_table(spark, sf01, "labels"), "doc_id").collect()
