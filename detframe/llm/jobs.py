@@ -12,10 +12,26 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from detframe.llm import decontamination, exact_dedup, language, line_dedup, mixing, pseudonyms, simhash, toxicity
+from detframe.llm import (
+    collocations,
+    decontamination,
+    exact_dedup,
+    language,
+    line_dedup,
+    mixing,
+    pseudonyms,
+    simhash,
+    toxicity,
+    url_filter,
+)
 from detframe.sources.tables import read_table
 
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
+# Which parts of which sites a crawl keeps.
+SITE_RULES = (
+    ("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
+    ("allow", "com/fr/"), ("block", "com/de/"),
+)
 PSEUDONYM_KEY_SETTING = "spark.detframe.pseudonymKey"
 
 
@@ -90,3 +106,14 @@ def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
     """
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, None) or secrets.token_hex(32)
     return pseudonyms.pseudonymise_documents(read_table(spark, root, "documents"), key)
+
+
+def phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words belong together most."""
+    return collocations.mine_phrases(read_table(spark, root, "documents"))
+
+
+def judged_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages with the host and path of their URL, and whether site rules allow or block them."""
+    pages = read_table(spark, root, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, SITE_RULES).drop("url")
