@@ -38,6 +38,8 @@ UNKNOWN_LANGUAGE = "und"
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 # Bytes of text in a block, which bound the memory of a task.
 BLOCK_BYTES = 4_000_000
+# Pairs handed to Spark at once.
+ROWS_OUT = 50_000
 # Units along a side of a tile, and the share of its cells from which a tile is counted densely.
 TILE_UNITS = 1024
 DENSE_SHARE = 1 / 8
@@ -112,20 +114,41 @@ def count_pairs(ranks: np.ndarray, units: int) -> tuple[np.ndarray, np.ndarray,
     return pairs // max(units, 1), pairs % max(units, 1), np.concatenate(counted), begins
 
 
-def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _values(column: pa.Array, dtype: type) -> Iterator[np.ndarray]:
+    return (np.frombuffer(value.as_buffer(), dtype) for value in column)
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct pairs of each block: their number in the block, the ids of both units and the count."""
+    for batch in batches:
+        for block, ranks, ids in zip(
+                batch.column("block").to_pylist(), _values(batch.column("ranks"), np.int32), _values(batch.column("ids"), np.int64)):
+            left, right, counts, _ = count_pairs(ranks, len(ids))
+            for start in range(0, len(left), ROWS_OUT):
+                part = slice(start, start + ROWS_OUT)
+                number = np.arange(start, start + len(left[part]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column) for column in (np.full(len(number), block), number, ids[left[part]], ids[right[part]], counts[part])],
+                    names=["block", "code", "left", "right", "count"])
+
+
+def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks as ranks of their frequent units, from word numbers or from the ranks of the units before."""
     for batch in batches:
-        for block, codes, known in zip(*(batch.column(name) for name in ("block", "codes", "known")), strict=True):
-            ids = known.values.field("id").to_numpy()
-            numbers = known.values.field("code").to_numpy()
+        for place, (block, known) in enumerate(zip(batch.column("block").to_pylist(), batch.column("known"), strict=True)):
+            if "codes" in batch.schema.names:
+                codes = np.frombuffer(batch.column("codes")[place].as_buffer(), np.int32)
+            else:
+                ranks = np.frombuffer(batch.column("ranks")[place].as_buffer(), np.int32)
+                codes = count_pairs(ranks, len(batch.column("ids")[place].as_buffer()) // 8)[3]
+            ids, numbers = (known.values.field(name).to_numpy() for name in ("id", "code"))
             by_frequency = np.argsort(ids)
-            codes = np.frombuffer(codes.as_buffer(), np.int32)
-            rank = np.full(max(codes.max(initial=-1), numbers.max(initial=-1)) + 2, -1, np.int32)
+            # The last entry stands for -1, no unit.
+            rank = np.full(codes.max(initial=-1) + 2, -1, np.int32)
             rank[numbers[by_frequency]] = np.arange(len(ids))
-            left, right, counts, begins = count_pairs(rank[codes], len(ids))
-            ids = ids[by_frequency]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block.as_py()]), *(pa.array([column]) for column in (ids[left], ids[right], counts)),
-                 pa.array([begins.tobytes()])], names=["block", "lefts", "rights", "counts", "codes"])
+                [pa.array([value]) for value in (block, rank[codes].tobytes(), ids[by_frequency].tobytes())],
+                names=["block", "ranks", "ids"])
 
 
 def _frequent(counted: DataFrame, keys: list[str], min_count: int) -> DataFrame:
@@ -135,11 +158,11 @@ def _frequent(counted: DataFrame, keys: list[str], min_count: int) -> DataFrame:
     return checkpoint(ranked.withColumn("id", F.monotonically_increasing_id()))
 
 
-def _known(blocks: DataFrame, named: DataFrame, frequent: DataFrame, keys: list[str]) -> DataFrame:
-    """Blocks with the ids of their frequent units."""
-    ids = named.join(frequent.select(*keys, "id"), keys).groupBy("block").agg(
+def _with_known(blocks: DataFrame, counted: DataFrame, frequent: DataFrame, keys: list[str]) -> DataFrame:
+    """Blocks as rows of their frequent units only."""
+    known = counted.join(frequent.select(*keys, "id"), keys).groupBy("block").agg(
         F.collect_list(F.struct("code", "id")).alias("known"))
-    return blocks.select("block", "codes").join(ids, "block")
+    return checkpoint(blocks.join(known, "block").mapInArrow(_advance, "block long, ranks binary, ids binary"))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4) -> tuple[DataFrame, list[DataFrame]]:
@@ -159,18 +182,18 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4) -
     sizes = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n_words"))
 
     keys = ["lang", "word"]
-    named = blocks.select("block", "lang", "counts", F.posexplode("words").alias("code", "word")).select(
-        "block", "lang", "code", "word", F.get("counts", "code").alias("count"))
-    frequent = _frequent(named, keys, min_count)
+    counted = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "w")).select(
+        "block", "lang", "code", F.col("w.words").alias("word"), F.col("w.counts").alias("count"))
+    frequent = _frequent(counted, keys, min_count)
     none = F.array().cast("array<long>")
     levels = [frequent.select("id", "lang", F.array("word").alias("words"), "n", none.alias("heads"), none.alias("tails"))]
+    blocks = blocks.select("block", "codes")
     for _ in range(max_words - 1):
-        blocks = checkpoint(_known(blocks, named, frequent, keys).mapInArrow(
-            _pair_up, "block long, lefts array<long>, rights array<long>, counts array<long>, codes binary"))
+        blocks = _with_known(blocks, counted, frequent, keys)
+        # Counting a block again takes less than storing its pairs.
+        counted = blocks.mapInArrow(_pairs, "block long, code long, left long, right long, count long")
         keys = ["left", "right"]
-        named = blocks.select("block", "rights", "counts", F.posexplode("lefts").alias("code", "left")).select(
-            "block", "code", "left", F.get("rights", "code").alias("right"), F.get("counts", "code").alias("count"))
-        frequent = _frequent(named, keys, min_count)
+        frequent = _frequent(counted, keys, min_count)
         levels.append(checkpoint(_named_phrases(frequent, levels[-1])))
     return sizes, levels
 
