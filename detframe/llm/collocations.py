@@ -7,7 +7,7 @@ ends.
 Counting works on pairs of adjacent units.  Units are first the frequent words, then
 the frequent phrases found last: two phrases of m words that overlap in m - 1 words
 make one of m + 1.  A phrase can only be frequent if both its parts are, so the work
-shrinks with each round.  Frequent units get new ids in order of frequency.
+shrinks with each round.  Each round ranks the frequent units anew by frequency.
 
 Texts are held as blocks of unit numbers.  In a block, the pairs are split into
 square tiles by the ranks of their two units.  Tiles with many pairs are counted
@@ -141,8 +141,8 @@ def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             else:
                 ranks = np.frombuffer(batch.column("ranks")[place].as_buffer(), np.int32)
                 codes = count_pairs(ranks, len(batch.column("ids")[place].as_buffer()) // 8)[3]
-            ids, numbers = (known.values.field(name).to_numpy() for name in ("id", "code"))
-            by_frequency = np.argsort(ids)
+            ids, numbers, totals = (known.values.field(name).to_numpy() for name in ("id", "code", "n"))
+            by_frequency = np.lexsort((ids, -totals))
             # The last entry stands for -1, no unit.
             rank = np.full(codes.max(initial=-1) + 2, -1, np.int32)
             rank[numbers[by_frequency]] = np.arange(len(ids))
@@ -152,16 +152,20 @@ def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent(counted: DataFrame, keys: list[str], min_count: int) -> DataFrame:
-    """Units that occur often enough, with ids in order of frequency."""
-    totals = counted.groupBy(*keys).agg(F.sum("count").alias("n")).where(F.col("n") >= min_count)
-    ranked = totals.repartitionByRange(F.desc("n"), *keys).sortWithinPartitions(F.desc("n"), *keys)
-    return checkpoint(ranked.withColumn("id", F.monotonically_increasing_id()))
+    """The places of units that occur often enough, with the unit's id and count in all blocks.
+
+    A block has one row per unit, so even the most frequent unit has few of all rows.
+    The row whose ``row`` is the ``id`` stands for the unit.
+    """
+    same = Window.partitionBy(*keys)
+    numbered = counted.repartition(*keys).withColumn("row", F.monotonically_increasing_id())
+    totals = numbered.withColumns({"n": F.sum("count").over(same), "id": F.min("row").over(same)})
+    return checkpoint(totals.where(F.col("n") >= min_count).drop("count"))
 
 
-def _with_known(blocks: DataFrame, counted: DataFrame, frequent: DataFrame, keys: list[str]) -> DataFrame:
+def _with_known(blocks: DataFrame, frequent: DataFrame) -> DataFrame:
     """Blocks as rows of their frequent units only."""
-    known = counted.join(frequent.select(*keys, "id"), keys).groupBy("block").agg(
-        F.collect_list(F.struct("code", "id")).alias("known"))
+    known = frequent.groupBy("block").agg(F.collect_list(F.struct("code", "id", "n")).alias("known"))
     return checkpoint(blocks.join(known, "block").mapInArrow(_advance, "block long, ranks binary, ids binary"))
 
 
@@ -181,20 +185,17 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4) -
     blocks = checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
     sizes = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n_words"))
 
-    keys = ["lang", "word"]
     counted = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "w")).select(
         "block", "lang", "code", F.col("w.words").alias("word"), F.col("w.counts").alias("count"))
-    frequent = _frequent(counted, keys, min_count)
+    frequent = _frequent(counted, ["lang", "word"], min_count)
     none = F.array().cast("array<long>")
-    levels = [frequent.select("id", "lang", F.array("word").alias("words"), "n", none.alias("heads"), none.alias("tails"))]
+    levels = [frequent.where("row = id").select("id", "lang", F.array("word").alias("words"), "n", none.alias("heads"), none.alias("tails"))]
     blocks = blocks.select("block", "codes")
     for _ in range(max_words - 1):
-        blocks = _with_known(blocks, counted, frequent, keys)
-        # Counting a block again takes less than storing its pairs.
-        counted = blocks.mapInArrow(_pairs, "block long, code long, left long, right long, count long")
-        keys = ["left", "right"]
-        frequent = _frequent(counted, keys, min_count)
-        levels.append(checkpoint(_named_phrases(frequent, levels[-1])))
+        blocks = _with_known(blocks, frequent)
+        pairs = blocks.mapInArrow(_pairs, "block long, code long, left long, right long, count long")
+        frequent = _frequent(pairs, ["left", "right"], min_count)
+        levels.append(checkpoint(_named_phrases(frequent.where("row = id"), levels[-1])))
     return sizes, levels
 
 
