@@ -1,10 +1,12 @@
 """Secret scan with a random forest that removes false positives.
 
 Candidates are long strings that mix letters and digits, values assigned to names
-such as ``password``, quoted or not, and passwords in connection strings.  Most such
-strings are no secrets: digests, ids, file names, placeholders, plain words.  A random forest tells them apart by length, character
-transitions, how much of the string dictionary words cover, the path of the file
-and the neighbouring words.  It is trained on labelled findings.
+such as ``password``, quoted or not, passwords in connection strings and whole blocks of
+private keys.  Most such strings are no secrets: digests, ids, file names,
+placeholders, plain words.  A random forest tells them apart by length, character
+transitions, how much of the string dictionary words cover, the path of the file, the
+neighbouring words and the marks that issuers put on their tokens.  It is trained on
+labelled findings.
 """
 
 from __future__ import annotations
@@ -18,13 +20,15 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from detframe.session import checkpoint
+from detframe.session import checkpoint, fresh_dir
 
 # Names whose values are candidates whatever they look like.
 SECRET_NAMES = r"(?:passw(?:or)?d|pwd|secret|token|api[_-]?key)"
 ASSIGNED = rf"""{SECRET_NAMES} ["']? [ \t]{{0,20}} (?:=>|:=|[=:]) [ \t]{{0,20}}"""
 CANDIDATE = re.compile(
-    rf"""(?: :// [^\s:/@"']{{0,100}} | (?<![\w.+/:-]) [\w.+-]{{1,100}}+ ) : (?P<login>[^\s"'/@][^\s"'/]{{0,200}}) @ (?=[\w\[])
+    rf"""(?P<block>-----BEGIN[ ](?:[A-Z0-9]{{1,20}}[ ]){{0,3}}PRIVATE[ ]KEY(?:[ ]BLOCK)?----- (?:[^-]|-(?!----))+
+                   (?:-----END[ ][A-Z0-9 ]{{1,80}}-----)?)
+      | (?: :// [^\s:/@"']{{0,100}} | (?<![\w.+/:-]) [\w.+-]{{1,100}}+ ) : (?P<login>[^\s"'/@][^\s"'/]{{0,200}}) @ (?=[\w\[])
       | {ASSIGNED} (?: "(?P<double>[^"\n]{{4,}})" | '(?P<single>[^'\n]{{4,}})'
                      | ["']? (?P<plain>(?:(?![;&,][ ]?\w{{1,30}}[ ]?= | [.,;)}}\]]{{0,4}}(?:\s|\Z)) [^\s"']){{4,}}) )
       | (?<![A-Za-z0-9+/_.-]) (?=[A-Za-z+/_.-]*\d) (?=[\d+/_.-]*[A-Za-z]) (?![\w.-]{{0,100}}?{ASSIGNED})
@@ -38,6 +42,8 @@ SECRET_WORDS = re.compile(r"token|secret|passw|key|auth|credential|bearer|privat
 DIGEST_WORDS = re.compile(r"sha|md5|commit|digest|hash|checksum|etag|integrity|uuid|revision|version|file|url", re.IGNORECASE)
 PLACEHOLDER_WORDS = re.compile(r"example|your|sample|dummy|placeholder|xxxx|changeme", re.IGNORECASE)
 HARMLESS_PATHS = re.compile(r"test|doc|example|readme|\.lock|fixture|vendor", re.IGNORECASE)
+# How keys and tokens of well-known issuers begin.
+ISSUER_MARKS = re.compile(r"-----BEGIN|gh[opsur]_|github_pat_|glpat-|sk[-_]|xox[abprs]-|AKIA|AIza|eyJ")
 NEIGHBOUR_CHARS = 40
 FEATURES = (
     "length",
@@ -54,6 +60,7 @@ FEATURES = (
     "placeholder",
     "assigned",
     "login",
+    "issuer_mark",
 )
 
 
@@ -89,6 +96,7 @@ def describe(candidate: str, before: str, after: str, path: str, dictionary: fro
         float(PLACEHOLDER_WORDS.search(candidate) is not None),
         float(re.search(r"[=:]\s*[\"']?$", before) is not None),
         float(after.startswith("@") and re.search(r"://[^\s/@]*$", before) is not None),
+        float(ISSUER_MARKS.match(candidate) is not None),
     ]
 
 
@@ -127,14 +135,20 @@ def train(
     trees: int = 40,
     depth: int = 8,
 ) -> RandomForestClassificationModel:
-    """Fit the forest on labelled findings: texts around one candidate each, with 1 for a real secret, else 0."""
+    """Fit the forest on labelled findings: texts around one candidate each, with 1 for a real secret, else 0.
+
+    The forest is saved and read back.  As fitted it holds its training summary and
+    with it the session, which cannot be sent to tasks once a job has observed metrics.
+    """
     labelled = candidates(findings.where(F.col(label_col).isNotNull()), dictionary, label_col, text_col, path_col)
     # Written down, since the forest reads its rows once for every level.
     rows = checkpoint(
         labelled.select(F.col(label_col).cast("double").alias("label"), array_to_vector("features").alias("vector"))
     )
     forest = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=trees, maxDepth=depth, seed=7)
-    return forest.fit(rows)
+    path = f"{fresh_dir(findings.sparkSession, 'secret_forest')}/model"
+    forest.fit(rows).write().save(path)
+    return RandomForestClassificationModel.load(path)
 
 
 def find_secrets(
