@@ -132,3 +132,37 @@ def label_file_quarantine(lines: DataFrame, max_share: float = 0.2) -> DataFrame
     )
     share = F.col("n_damaged") / F.col("n_lines")
     return per_file.withColumn("damaged_share", share).withColumn("quarantined", share > max_share)
+
+
+def crowded_by_split(annotations: DataFrame, splits: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Images with more than ``factor`` times the median annotation count of their split.
+
+    The exact median comes from how many images have each count, so no task sorts
+    the images of a split.
+    """
+    per_image = annotations.groupBy("image_id").agg(F.count(F.lit(1)).alias("n_annotations")).join(splits, "image_id")
+    counts = per_image.groupBy("split", "n_annotations").agg(F.count(F.lit(1)).alias("n"))
+    below = Window.partitionBy("split").orderBy("n_annotations").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counts.withColumns({"last": F.sum("n").over(below), "total": F.sum("n").over(Window.partitionBy("split"))})
+
+    def at(place):
+        return F.min(F.when(F.col("last") >= place, F.col("n_annotations")))
+
+    median = (at(F.floor((F.col("total") + 1) / 2)) + at(F.floor((F.col("total") + 2) / 2))) / 2
+    typical = placed.groupBy("split").agg(median.alias("typical_count"))
+    return per_image.join(F.broadcast(typical), "split").where(
+        F.col("n_annotations") > F.col("typical_count") * factor).select(
+        "image_id", "split", "n_annotations", "typical_count", (F.col("n_annotations") / F.col("typical_count")).alias("ratio"))
+
+
+def cold_storage_forecast(annotations: DataFrame, objects: DataFrame, after_hours: int = 2160) -> DataFrame:
+    """Per UTC day, the annotated images that move to cold storage and the share of annotations moved by then."""
+    sizes = annotations.groupBy("image_id").agg(F.count(F.lit(1)).alias("rows"))
+    keyed = sizes.select(F.concat(F.lit("images/"), "image_id", F.lit(".png")).alias("key"), "rows")
+    moved = F.to_date(F.col("last_modified") + F.make_dt_interval(hours=F.lit(after_hours)))
+    days = objects.select("key", moved.alias("day")).join(keyed, "key").groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_images"), F.sum("rows").alias("n_annotations"))
+    # One row per day, whatever the number of images.
+    until = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    share = F.sum("n_annotations").over(until) / F.sum("n_annotations").over(Window.partitionBy())
+    return days.select("day", "n_images", "n_annotations", share.alias("cold_share"))

@@ -43,10 +43,11 @@ def _threshold(v: Column) -> Column:
     )
 
 
-def decode_requests(requests: DataFrame) -> DataFrame:
+def decode_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Resolve each payload into source, location, decoded size, type and threshold.
 
     Adds ``body_kind`` ('binary', 'object' or 'other') for the validation step.
+    ``keep`` names further columns of the requests to return.
     """
     header_type = F.coalesce(header_value(F.col("headers"), "content-type"), F.lit("application/json"))
     binary = F.coalesce(F.col("is_base64"), F.lit(False)) & header_type.startswith("image/")
@@ -77,6 +78,7 @@ def decode_requests(requests: DataFrame) -> DataFrame:
         .when(source == "json-base64", strict_base64_length(inline_text)).alias("decoded_bytes"),
         F.when(F.col("_binary"), F.lit(DEFAULT_THRESHOLD)).when(F.col("_object"), _threshold(v)).alias("threshold"),
         F.when(F.col("_binary"), "binary").when(F.col("_object"), "object").otherwise("other").alias("body_kind"),
+        *keep,
     )
 
 

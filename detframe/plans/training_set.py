@@ -290,3 +290,14 @@ def image_label_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def out_of_frame_boxes(spark: SparkSession, root: str) -> DataFrame:
     return ds.out_of_frame_boxes(curated(spark, root), ds.sizes_by_image(_objects(spark, root)))
+
+
+def crowded_image_split_audit(spark: SparkSession, root: str, factor: float = 10.0) -> DataFrame:
+    """Images whose annotation count is far above what is typical of their split."""
+    annotations = curated(spark, root)
+    return profiling.crowded_by_split(annotations, split_ids(profiling.distinct_images(annotations)), factor)
+
+
+def cold_storage_forecast(spark: SparkSession, root: str, after_hours: int = 2160) -> DataFrame:
+    """When annotated images move to cold storage, where dataset preparation cannot read them."""
+    return profiling.cold_storage_forecast(curated(spark, root), _objects(spark, root), after_hours)

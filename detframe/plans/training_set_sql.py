@@ -120,3 +120,18 @@ flagged AS (
               WHEN x1 < 0 OR y1 < 0 OR x2 > img_w OR y2 > img_h THEN 'outside' END AS problem
   FROM sized)
 SELECT image_id, line_no, class_name, problem, img_w, img_h FROM flagged WHERE problem IS NOT NULL"""
+
+CROWDED_IMAGE_SPLIT_AUDIT = "WITH " + SPLITS + """,
+counted AS (SELECT image_id, split, count(*) AS n_annotations FROM curated JOIN splits USING (image_id) GROUP BY ALL),
+typical AS (SELECT split, median(n_annotations) AS typical_count FROM counted GROUP BY split)
+SELECT image_id, split, n_annotations, typical_count, n_annotations / typical_count AS ratio
+FROM counted JOIN typical USING (split) WHERE n_annotations > 10 * typical_count"""
+
+COLD_STORAGE_FORECAST = "WITH " + CURATED_ANNOTATIONS + """,
+moved AS (
+  SELECT CAST(o.last_modified + INTERVAL 2160 HOUR AS DATE) AS day, o.key, count(*) AS n
+  FROM (SELECT DISTINCT key, last_modified FROM image_objects WHERE bucket = 'lake-raw') o
+  JOIN curated c ON o.key = 'images/' || c.image_id || '.png' GROUP BY ALL)
+SELECT day, count(*) AS n_images, CAST(sum(n) AS BIGINT) AS n_annotations,
+       sum(sum(n)) OVER (ORDER BY day) / (SELECT sum(n) FROM moved) AS cold_share
+FROM moved GROUP BY day"""

@@ -12,6 +12,8 @@ from detframe.sources import tables
 from tests.oracle import assert_matches, duck
 
 CASES = [
+    ("crowded_image_split_audit", ts.crowded_image_split_audit, sql.CROWDED_IMAGE_SPLIT_AUDIT),
+    ("cold_storage_forecast", ts.cold_storage_forecast, sql.COLD_STORAGE_FORECAST),
     ("sample_images", ts.sample_images, sql.SAMPLE_IMAGES),
     ("split_train_val", ts.split_train_val, sql.SPLIT_TRAIN_VAL),
     ("image_sizes", ts.image_sizes, sql.IMAGE_SIZES),
@@ -139,3 +141,15 @@ def test_no_annotations_is_an_error(spark, tmp_path):
     spark.createDataFrame([], ANNOTATION_SCHEMA).write.parquet(path)
     with pytest.raises(ValueError, match="no annotations"):
         tables.annotations(spark, path)
+
+
+@pytest.mark.parametrize("counts,typical", [([1, 2, 9, 40], 5.5), ([1, 2, 9, 9, 40], 9.0), ([3], 3.0)])
+def test_crowded_images_by_exact_median(spark, counts, typical):
+    from detframe.operators.profiling import crowded_by_split
+
+    annotations = spark.createDataFrame([(str(i),) for i, n in enumerate(counts) for _ in range(n)], "image_id string")
+    splits = spark.createDataFrame([(str(i), "val") for i in range(len(counts))], "image_id string, split string")
+    found = crowded_by_split(annotations, splits, factor=counts[-1] / typical - 0.01).collect()
+    assert [(r.n_annotations, r.typical_count) for r in found] == [(counts[-1], typical)]
+    # Exactly so many times the median is not above it.
+    assert crowded_by_split(annotations, splits, factor=counts[-1] / typical).isEmpty()
