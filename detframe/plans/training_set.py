@@ -209,7 +209,7 @@ def build_label_files(spark: SparkSession, root: str) -> DataFrame:
 
 def _export(spark: SparkSession, root: str) -> Export:
     objects = _objects(spark, root)
-    return run_export(spark, curated(spark, root), objects, fresh_dir(spark, "datasets"), content=_head_bytes(objects))
+    return run_export(spark, curated(spark, root), objects, fresh_dir(spark, "datasets"), content=head_bytes(objects))
 
 
 def export_dataset(spark: SparkSession, root: str) -> DataFrame:
@@ -250,7 +250,8 @@ def prepare_dataset(spark: SparkSession, annotations: DataFrame, objects: DataFr
     return result, verdict
 
 
-def _head_bytes(objects: DataFrame) -> DataFrame:
+def head_bytes(objects: DataFrame) -> DataFrame:
+    """(image_id, content) with the leading bytes of each stored image, which stand in for its file."""
     return ds.sizes_by_image(objects).join(objects.select("key", F.col("head").alias("content")), "key").select(
         "image_id", "content")
 
@@ -264,7 +265,7 @@ def dataset_preparation(spark: SparkSession, root: str, n: int | None = None) ->
     sinks.write_table(curated(spark, root), table_path)
     objects = _objects(spark, root)
     result, _ = prepare_dataset(spark, tables.annotations(spark, table_path), objects, fresh_dir(spark, "datasets"),
-                                content=_head_bytes(objects), n=n)
+                                content=head_bytes(objects), n=n)
     return result.status.select("image_id", "split", "ok", "error", "body")
 
 

@@ -113,3 +113,11 @@ def exists(path: str) -> bool:
 
     fs, target = _filesystem(path)
     return fs.get_file_info(target).type != pafs.FileType.NotFound
+
+
+def list_folder(path: str) -> list[str]:
+    """The names in one folder, none if it does not exist."""
+    import pyarrow.fs as pafs
+
+    fs, target = _filesystem(path)
+    return [info.base_name for info in fs.get_file_info(pafs.FileSelector(target, allow_not_found=True))]
