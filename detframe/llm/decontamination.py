@@ -70,6 +70,11 @@ def _sketches(shingles: DataFrame, min_containment: float) -> DataFrame:
     return hashed.withColumn("rank", rank).where(F.col("rank") <= may_lack + 1).select("item", "size", "hash")
 
 
+def short_items(benchmark: DataFrame, min_item_words: int = 2, text_col: str = "text") -> DataFrame:
+    """The benchmark rows with too few words to be looked for in documents."""
+    return benchmark.where(F.size(words(F.col(text_col))) < min_item_words)
+
+
 def contained_items(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -79,6 +84,7 @@ def contained_items(
     item_text_col: str = "text",
     shingle_words: int = 5,
     min_containment: float = 0.8,
+    min_item_words: int = 2,
 ) -> DataFrame:
     """``(id_col, item_col, shared, item_shingles, containment)``: each item found in each document.
 
@@ -86,9 +92,12 @@ def contained_items(
     and are found nowhere; repeated rows count once; rows with a null id are
     ignored, as are other columns; empty tables give an empty result.  An item
     with fewer than ``shingle_words`` words is found where all its words follow
-    each other.
+    each other.  Items of fewer than ``min_item_words`` words say nothing about a
+    document and are not looked for; ``short_items`` lists them.
     """
-    shingles = checkpoint(_item_shingles(benchmark.where(F.col(item_col).isNotNull()), item_col, item_text_col, shingle_words))
+    long_enough = F.size(words(F.col(item_text_col))) >= min_item_words
+    benchmark = benchmark.where(F.col(item_col).isNotNull() & long_enough)
+    shingles = checkpoint(_item_shingles(benchmark, item_col, item_text_col, shingle_words))
     sketches = checkpoint(_sketches(shingles, min_containment))
     sizes = [row["size"] for row in shingles.select("size").distinct().collect()]  # at most shingle_words numbers
     split = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("split"))

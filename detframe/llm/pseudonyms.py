@@ -5,7 +5,7 @@ addresses, e-mail addresses and dates are found by pattern and then validated,
 by check digits or ranges, so that other numbers stay as they are.  A keyed
 Feistel network permutes each value among all values of its format: a card
 number becomes another valid card number, a date another date.  Equal values get
-equal pseudonyms in every document, no value is its own pseudonym, and whoever
+equal pseudonyms in every document and however they are written, no value is its own pseudonym, and whoever
 has the key can turn them back.
 """
 
@@ -44,6 +44,11 @@ PRINTED_CARD = re.compile(r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -
 LONG_GROUPS = re.compile(r"\d{4,}(?:[ -]\d{4,})*(?!\d)")
 PART_OF_DATE = re.compile(r"[./]\d")
 FIRST_GROUP = re.compile(r"\W?\w*")
+# Country calling codes of two digits; 1 and 7 stand alone, and all others have three.
+TWO_DIGIT_COUNTRIES = (
+    "20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 "
+    "60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98"
+).split()
 # No value is longer than this.
 MOST_CHARS = 700
 
@@ -158,11 +163,22 @@ def _social(text: str, cipher: Feistel, back: bool) -> str | None:
 
 
 def _phone(text: str, cipher: Feistel, back: bool) -> str | None:
-    if not 7 <= sum(c.isdigit() for c in text) <= 15:
+    """Permute the digits after the country code, however they are grouped.
+
+    Without a country code only North American numbers are found, so they count as such.
+    """
+    digits = re.sub(r"\D", "", text)
+    if not text.startswith("+"):
+        return _in_shape(permute_characters(digits, cipher, "phone1", back), text)
+    country = digits[: 1 if digits[0] in "17" else 2 if digits[:2] in TWO_DIGIT_COUNTRIES else 3]
+    if not 7 <= len(digits) <= 15 or country == "1" and len(digits) != 11:
         return None
-    country = re.match(r"\+\d{1,3}(?=[ .(-])", text)
-    kept = country.group() if country else ""
-    return kept + permute_characters(text[len(kept) :], cipher, "phone" + kept, back)
+    return _in_shape(country + permute_characters(digits[len(country) :], cipher, "phone" + country, back), text)
+
+
+def _look(day: date) -> tuple[bool, bool, bool]:
+    """Whether day and month have one digit, and whether the day could be a month."""
+    return day.day < 10, day.month < 10, day.day <= 12
 
 
 def _date(text: str, cipher: Feistel, back: bool) -> str | None:
@@ -178,16 +194,16 @@ def _date(text: str, cipher: Feistel, back: bool) -> str | None:
             continue
         if not FIRST_DAY <= day <= LAST_DAY:
             return None
-        # Only dates that read the same way round and have as many digits are exchanged, so that a pseudonym can be turned back.
+        # Dates are exchanged with those that look alike in every way of writing, so one date has one
+        # pseudonym in all of them, and it can be turned back.
         days = (LAST_DAY - FIRST_DAY).days + 1
         number = (day - FIRST_DAY).days
         while True:
-            number = cipher.permute(number, days, "date" + order, back)
+            number = cipher.permute(number, days, "date", back)
             found = FIRST_DAY + timedelta(number)
-            values = {"Y": found.year, "m": found.month, "d": found.day}
-            new = [f"{values[field]:0{len(part)}d}" for field, part in zip(fields, parts, strict=True)]
-            if (order[1] != "m" or found.day > 12) and all(len(a) == len(b) for a, b in zip(new, parts, strict=True)):
-                return mark.join(new)
+            if _look(found) == _look(day):
+                values = {"Y": found.year, "m": found.month, "d": found.day}
+                return mark.join(f"{values[field]:0{len(part)}d}" for field, part in zip(fields, parts, strict=True))
     return None
 
 

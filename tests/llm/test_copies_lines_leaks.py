@@ -63,3 +63,11 @@ def test_items_are_found_inside_long_documents(spark):
     assert sorted(r["doc_id"] for r in clean.collect()) == [3, 4, 5]
     assert decontamination.contained_items(docs, benchmark.limit(0)).count() == 0
     assert decontamination.contained_items(docs.limit(0), benchmark).count() == 0
+
+
+def test_an_item_of_one_word_marks_no_document(spark):
+    docs = spark.createDataFrame([(1, "we met in Paris"), (2, "Paris")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Paris!"), (2, None), (3, "met in")], "item_id long, text string")
+    assert [r["doc_id"] for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [2]
+    assert sorted(r["item_id"] for r in decontamination.short_items(benchmark).collect()) == [1, 2]
+    assert decontamination.contained_items(docs, benchmark, min_item_words=1).count() == 3

@@ -105,3 +105,20 @@ def test_odd_rows(spark):
     assert found[3] == ("9 " * 100_000, 0)
     assert found[None][1] == 1
     assert pseudonymise_documents(docs.limit(0), "k").count() == 0
+
+
+def test_one_value_has_one_pseudonym_however_it_is_written():
+    # Made-up values.
+    phones = ["+1 243 555 5526", "+1 (243) 555-5526", "+12435555526", "(243) 555-5526", "243.555.5526", "+1-243-555-5526"]
+    abroad = ["+44 20 7946 0958", "+442079460958", "+44 2079 460958"]
+    for key in range(20):
+        cipher = Feistel(str(key))
+        for values in (phones, abroad):
+            found = [pseudonymise(value, cipher)[0] for value in values]
+            assert len({re.sub(r"\D", "", text)[-9:] for text in found}) == 1
+            assert [re.sub(r"\d", "0", text) for text in found] == [re.sub(r"\d", "0", value) for value in values]
+            assert [pseudonymise(text, cipher, back=True)[0] for text in found] == values
+        year, month, day = map(int, pseudonymise("2024-03-15", cipher)[0].split("-"))
+        assert pseudonymise("15/03/2024", cipher)[0] == f"{day:02d}/{month:02d}/{year}"
+        assert pseudonymise("3/15/2024", cipher)[0] == f"{month}/{day}/{year}"
+        assert pseudonymise("15.3.2024", cipher)[0] == f"{day}.{month}.{year}"
