@@ -111,3 +111,21 @@ def line_problem(lines: DataFrame, classes: list[str] | None = None) -> DataFram
         .otherwise("ok")
     )
     return lines.withColumn("reason", reason)
+
+
+def with_folder(lines: DataFrame, path_col: str = "file_path") -> DataFrame:
+    """Add ``folder``: the path before its last slash, '' without one."""
+    path = F.col(path_col)
+    name = F.length(F.substring_index(path, "/", -1))
+    return lines.withColumn("folder", F.substring(path, F.lit(1), F.greatest(F.length(path) - name - 1, F.lit(0))))
+
+
+def metrics_by_folder(lines: DataFrame, folders: DataFrame, classes: list[str] | None = None) -> DataFrame:
+    """The ETL's run metrics of every folder in one pass; a folder without lines is a failed run."""
+    kept = F.coalesce(F.get(label_tokens(F.col("value")), 0).isin(classes or DETECTION_CLASSES), F.lit(False))
+    found = with_folder(with_image_id(lines)).withColumn("_kept", kept).groupBy("folder").agg(
+        F.count_distinct(F.when(F.col("_kept"), F.col("image_id"))).alias("processed_images"),
+        F.count_if("_kept").alias("processed_annotations"), F.avg(F.length("value")).alias("avg_file_size"),
+        F.lit(0).alias("failed_images"))
+    return folders.select("folder").distinct().join(found, "folder", "left").fillna({
+        "processed_images": 0, "processed_annotations": 0, "avg_file_size": 0.0, "failed_images": 1})

@@ -28,6 +28,10 @@ ETL_METRIC_UNITS = {
 }
 
 
+# A source folder that is run even if it holds no label files, so that its absence is noticed.
+EXPECTED_LABEL_FOLDER = "store://lake-raw/labels_missing"
+
+
 def curated(spark: SparkSession, root: str) -> DataFrame:
     """The curated annotation rows derived from the raw label lines."""
     return ann.curate_annotations(tables.label_lines(spark, root))
@@ -178,3 +182,40 @@ def upsert_annotations(spark: SparkSession, current: DataFrame, increment: DataF
 def label_file_quarantine(spark: SparkSession, root: str, max_share: float = 0.2) -> DataFrame:
     """Label files whose share of damaged lines is above ``max_share`` are held back."""
     return profiling.label_file_quarantine(tables.label_lines(spark, root), max_share)
+
+
+def run_label_etl_by_folder(spark: SparkSession, lines: DataFrame, folders: DataFrame, table_path: str, metrics_path: str,
+                            namespace: str = "Detector/DataEng") -> DataFrame:
+    """Curate every folder's label files as a run of its own, all in one pass over the lines.
+
+    The annotations are written by ``run``, the folder ('.' for the top one), so that
+    each run's rows can be read alone.  A folder without files is a failed run and
+    stops no other.  All runs' metrics are appended to the metrics table; an error there
+    is logged.  Returns (folder, metric_name, value, unit).
+    """
+    listed = folders.select("folder").distinct()
+    tagged = ann.with_folder(lines).join(listed, "folder", "left_semi")
+    run = F.when(F.col("folder") == "", ".").otherwise(F.col("folder"))
+    parsed = ann.with_box_geometry(ann.filter_classes(ann.parse_labels(ann.with_image_id(tagged))))
+    sinks.write_table(parsed.select(*ann.ANNOTATION_COLUMNS, run.alias("run")), table_path, partition_by=["run"])
+    metrics = checkpoint(ann.metrics_by_folder(lines, listed))
+    points = metrics.select("folder", F.explode(F.array(*(
+        F.struct(F.lit(name).alias("metric_name"), F.col(sinks.metric_column(name)).cast("double").alias("value"),
+                 F.lit(unit).alias("unit")) for name, unit in ETL_METRIC_UNITS.items()))).alias("m")).select("folder", "m.*")
+    sinks.append_metrics(points.select(F.current_timestamp().alias("ts"), F.lit(namespace).alias("namespace"),
+                                       "metric_name", "value", "unit", "folder"), metrics_path)
+    return points
+
+
+def label_etl_runs(spark: SparkSession, root: str, folders: list[str] | None = None) -> DataFrame:
+    """The run metrics of the label ETL per source folder.
+
+    By default these are all folders that have label files, and one that should have some.
+    """
+    lines, out = tables.label_lines(spark, root), fresh_dir(spark, "label_etl_runs")
+    if folders is None:
+        expected = spark.createDataFrame([(EXPECTED_LABEL_FOLDER,)], "folder string")
+        listed = ann.with_folder(lines).select("folder").distinct().unionByName(expected)
+    else:
+        listed = spark.createDataFrame([(folder,) for folder in folders], "folder string")
+    return run_label_etl_by_folder(spark, lines, listed, f"{out}/annotations", f"{out}/metrics")

@@ -131,3 +131,18 @@ SELECT file_path, image_id, count(*) AS n_lines,
        count(*) FILTER (WHERE reason IN ('leading_space', 'short', 'bad_number', 'inverted_box')) / count(*) AS damaged_share,
        count(*) FILTER (WHERE reason IN ('leading_space', 'short', 'bad_number', 'inverted_box')) / count(*) > 0.2 AS quarantined
 FROM reasons GROUP BY file_path, image_id"""
+
+LABEL_ETL_RUNS = "WITH " + TOKENIZED_LINES + """,
+foldered AS (
+  SELECT *, regexp_extract(file_path, '^(.*)/[^/]*$', 1, 's') AS folder,
+         coalesce(t[1] IN ('Car', 'Pedestrian', 'Cyclist', 'Van', 'Truck'), false) AS kept
+  FROM tokenized),
+runs AS (
+  SELECT folder, CAST(count(DISTINCT CASE WHEN kept THEN image_id END) AS DOUBLE) AS images,
+         CAST(count(*) FILTER (kept) AS DOUBLE) AS annotations, avg(length(value)) AS size, 0.0 AS failed
+  FROM foldered GROUP BY folder
+  UNION ALL SELECT 'store://lake-raw/labels_missing', 0, 0, 0, 1)
+SELECT folder, 'ProcessedImages' AS metric_name, images AS value, 'Count' AS unit FROM runs
+UNION ALL SELECT folder, 'ProcessedAnnotations', annotations, 'Count' FROM runs
+UNION ALL SELECT folder, 'FailedImages', failed, 'Count' FROM runs
+UNION ALL SELECT folder, 'AvgFileSize', size, 'Bytes' FROM runs"""
