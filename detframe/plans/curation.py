@@ -186,7 +186,7 @@ def label_file_quarantine(spark: SparkSession, root: str, max_share: float = 0.2
 
 def run_label_etl_by_folder(spark: SparkSession, lines: DataFrame, folders: DataFrame, table_path: str, metrics_path: str,
                             namespace: str = "Detector/DataEng") -> DataFrame:
-    """Curate every folder's label files as a run of its own, all in one pass over the lines.
+    """Curate every folder's label files as a run of its own, but all of them together.
 
     The annotations are written by ``run``, the folder ('.' for the top one), so that
     each run's rows can be read alone.  A folder without files is a failed run and

@@ -18,6 +18,7 @@ def spark():
         conf={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="detframe-warehouse-"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
