@@ -11,6 +11,10 @@ than an item of that size can lack and still count as found.  So a document that
 contains the item has at least one shingle of the sketch, and none is missed.
 The documents' shingles are looked up in the sketches, and the few pairs found
 are verified by comparing the shingles themselves.
+
+Most shingles of a corpus are in no sketch.  A bitmap of the sketched hashes, of
+a fixed largest size, drops them where they are read, so that only the few left
+are ever moved to meet the sketches.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 
 from detframe.session import checkpoint
 
+BITMAP_WORDS = 1 << 20  # of 64 bits each: a row of two numbers per word, so at most some 40 MB to broadcast
 NOT_A_WORD_CHARACTER = r"[^\p{L}\p{N}]+"
 
 
@@ -70,6 +75,21 @@ def _sketches(shingles: DataFrame, min_containment: float) -> DataFrame:
     return hashed.withColumn("rank", rank).where(F.col("rank") <= may_lack + 1).select("item", "size", "hash")
 
 
+def _in_bitmap(hashed: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The rows whose ``hash`` may be one of the sketches'; all that are, and few others.
+
+    The bitmap has one bit for every value of the hash's lowest bits, whatever
+    the number of items, so it can always be broadcast.
+    """
+    word = F.shiftrightunsigned("hash", 6).bitwiseAND(F.lit(BITMAP_WORDS - 1))
+    bit = F.col("hash").bitwiseAND(F.lit(63)).cast("int")
+    bitmap = sketches.groupBy(word.alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("held")
+    )
+    is_held = F.call_function("shiftrightunsigned", F.col("held"), bit).bitwiseAND(F.lit(1)) == 1
+    return hashed.withColumn("word", word).join(F.broadcast(bitmap), "word").where(is_held).drop("word", "held")
+
+
 def short_items(benchmark: DataFrame, min_item_words: int = 2, text_col: str = "text") -> DataFrame:
     """The benchmark rows with too few words to be looked for in documents."""
     return benchmark.where(F.size(words(F.col(text_col))) < min_item_words)
@@ -105,9 +125,8 @@ def contained_items(
     found = sketches.select(F.col("item"), F.lit(None).cast(docs.schema[id_col].dataType).alias("id")).limit(0)
     for size in sizes:
         hashes = _windows("split", size, lambda *found: F.xxhash64(F.concat_ws(" ", *found)))
-        looked_up = split.select("id", F.explode(hashes).alias("hash")).join(
-            sketches.where(F.col("size") == size).select("item", "hash"), "hash"
-        )
+        sketched = sketches.where(F.col("size") == size).select("item", "hash")
+        looked_up = _in_bitmap(split.select("id", F.explode(hashes).alias("hash")), sketched).join(sketched, "hash")
         found = found.unionByName(looked_up.select("item", "id"))
     candidates = checkpoint(found.distinct())
 

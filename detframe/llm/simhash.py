@@ -1,19 +1,21 @@
 """Near-duplicate detection with SimHash fingerprints and a pigeonring filter.
 
-A fingerprint is cut into four segments of 16 bits that form a ring.  If two
-fingerprints differ in at most two bits, the ring has a start from which the
-differences stay within their proportional budget of half a bit a segment: none
-in the first, at most one in the first three, at most two in all four.  So the
-first segment is equal, and so is one of the next two.  Fingerprints that share
-no such chain with another one are dropped before any bits are compared.
-
-Those left are not compared pair by pair, since a large family of near copies
-would make a number of pairs that grows with its square.  Two fingerprints at
-most two bits apart have a midpoint at most one bit from both, so each
-fingerprint proposes its 65 possible midpoints and links to the lowest one that
-proposes the same.  A midpoint is shared by 65 fingerprints at most, whatever
-the corpus holds.  The links pass a full bit-distance check and join the same
-documents as all pairs would.
+A fingerprint is cut into six segments that form a ring.  If two fingerprints
+differ in at most two bits, the ring has a start from which the differences stay
+within their proportional budget of a third of a bit a segment: none in the
+first two segments, at most one in the first five, at most two in all six.  So
+a chain has two equal segments, then three of which one may differ, and the
+segment before its start is free.  What two fingerprints of a chain share is at
+least 42 equal bits, which unrelated ones hardly ever do, even among billions.
+
+The chains also say where two fingerprints can differ: only in the two segments
+that their chain leaves free.  They are not compared pair by pair, since a large
+family of near copies would make a number of pairs that grows with its square.
+Two fingerprints at most two bits apart have a midpoint at most one bit from
+both, so each proposes itself and its neighbours in the free segments as
+midpoints, and links to the lowest one that proposes the same.  A midpoint is
+shared by 65 fingerprints at most, whatever the corpus holds.  The links pass a
+full bit-distance check and join the same documents as all pairs would.
 """
 
 from __future__ import annotations
@@ -30,8 +32,7 @@ from pyspark.sql import functions as F
 from detframe.llm.components import connected_components
 from detframe.session import checkpoint
 
-SEGMENTS = 4
-SEGMENT_BITS = 16
+SEGMENT_BITS = (11, 11, 11, 11, 10, 10)
 HASH_SEED = 42
 
 
@@ -77,22 +78,32 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
     )
 
 
-def _chains(bits: Column) -> Column:
-    """The ring chains of a fingerprint: an equal first segment with one of the next two."""
-    segment = [F.shiftrightunsigned(bits, SEGMENT_BITS * i).bitwiseAND(0xFFFF) for i in range(SEGMENTS)]
-    pairs = sorted({tuple(sorted((i, (i + step) % SEGMENTS))) for i in range(SEGMENTS) for step in (1, 2)})
-    return F.array(
-        *(
-            F.lit(n << 2 * SEGMENT_BITS).bitwiseOR(F.shiftleft(segment[i], SEGMENT_BITS)).bitwiseOR(segment[j])
-            for n, (i, j) in enumerate(pairs)
-        )
-    )
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def free_bits() -> list[int]:
+    """For each ring chain, a mask of the bits that may differ inside it."""
+    ring = len(SEGMENT_BITS)
+    masks = [((1 << size) - 1) << sum(SEGMENT_BITS[:i]) for i, size in enumerate(SEGMENT_BITS)]
+    # From each start: two equal segments, one loose segment among the next three, one left over.
+    free = {frozenset(((start + loose) % ring, (start + 5) % ring)) for start in range(ring) for loose in (2, 3, 4)}
+    return [_signed(sum(masks[i] for i in pair)) for pair in sorted(free, key=sorted)]
+
+
+def chain_partners(prints: DataFrame) -> DataFrame:
+    """``(bits, free)``: the distinct ``bits`` that share a chain with another, and where they may differ from it."""
+    masks = free_bits()
+    fixed = F.array(*(F.col("bits").bitwiseAND(F.lit(~mask)) for mask in masks))
+    chained = prints.select("bits", F.posexplode(fixed).alias("chain", "fixed"))
+    shared = chained.groupBy("chain", "fixed").agg(F.count("*").alias("n")).where("n > 1")
+    free = F.get(F.array(*map(F.lit, masks)), F.col("chain"))
+    return chained.join(shared, ["chain", "fixed"]).groupBy("bits").agg(F.bit_or(free).alias("free"))
 
 
 def _midpoints(bits: Column) -> Column:
     """The fingerprint itself and every one that differs from it in one bit."""
-    flips = [1 << i for i in range(63)] + [-(1 << 63)]
-    return F.array(bits, *(bits.bitwiseXOR(F.lit(flip)) for flip in flips))
+    return F.array(bits, *(bits.bitwiseXOR(F.lit(_signed(1 << i))) for i in range(64)))
 
 
 def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
@@ -103,10 +114,13 @@ def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """
     if max_bits not in (0, 1, 2):
         raise ValueError("max_bits must be 0, 1 or 2")
-    chained = prints.select("bits", F.explode(_chains(F.col("bits"))).alias("chain"))
-    shared = chained.groupBy("chain").agg(F.count("*").alias("n")).where("n > 1")
-    candidates = checkpoint(chained.join(shared, "chain").select("bits").distinct())
-    proposed = candidates.select("bits", F.explode(_midpoints(F.col("bits"))).alias("midpoint"))
+    candidates = checkpoint(chain_partners(prints))
+    flipped = F.col("bits").bitwiseXOR(F.col("midpoint"))
+    proposed = (
+        candidates.select("bits", "free", F.explode(_midpoints(F.col("bits"))).alias("midpoint"))
+        .where(flipped.bitwiseAND(F.col("free")) == flipped)
+        .select("bits", "midpoint")
+    )
     own = F.when(F.col("bits") == F.col("midpoint"), F.col("bits"))
     # Two bits apart: any two that share a midpoint.  One bit: the midpoint must be one of them.
     hub = F.min("bits") if max_bits == 2 else F.min(own)

@@ -55,6 +55,23 @@ def test_links_join_what_all_pairs_would(spark, max_bits):
     assert {p: found.get(p, p) for p in signed} == expected
 
 
+def test_chains_leave_every_pair_of_bits_free_and_most_bits_fixed():
+    masks = [mask & (1 << 64) - 1 for mask in simhash.free_bits()]
+    for a, b in itertools.combinations(range(64), 2):
+        assert any(mask >> a & 1 and mask >> b & 1 for mask in masks)
+    assert max(mask.bit_count() for mask in masks) == 22
+
+
+def test_only_chained_fingerprints_propose_midpoints(spark):
+    rng = random.Random(5)
+    alone = [rng.getrandbits(63) for _ in range(3000)]
+    near, far = alone[0] ^ 1 ^ 1 << 40, alone[1] ^ 0b111 << 11 ^ 0b111 << 22 ^ 0b111 << 33
+    prints = spark.createDataFrame([(p,) for p in {*alone, near, far}], "bits long")
+    found = {r["bits"]: r["free"] for r in simhash.chain_partners(prints).collect()}
+    segment = (1 << 11) - 1  # bits 0 and 40 lie in the first and the fourth segment
+    assert found == dict.fromkeys([alone[0], near], segment | segment << 33)
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(60)] + [(100, 100), (None, 3), (70, 71), (71, 70)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
