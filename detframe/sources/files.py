@@ -1,4 +1,4 @@
-"""Writing named files from executors.
+"""Writing and listing named files from executors.
 
 Spark's writers pick their own file names, so exports that need one named
 file per image write from Python tasks through Arrow's filesystem layer
@@ -103,6 +103,33 @@ def write_named_files(df: DataFrame, path_col: str = "path", content_col: str |
     return df.select(*cols).repartition(tasks, "path").mapInArrow(write_batches, schema)
 
 
+def list_folders(folders: DataFrame) -> DataFrame:
+    """``(path, size, is_folder)`` of everything directly inside the folders in column ``path``.
+
+    Each folder is read by one task; folders that do not exist hold nothing.
+    """
+    def list_batches(batches):
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+
+        for batch in batches:
+            for folder in batch.column("path").to_pylist():
+                fs, target = _filesystem(folder)
+                found = fs.get_file_info(pafs.FileSelector(target, allow_not_found=True))
+                for first in range(0, len(found), 10_000):
+                    part = found[first : first + 10_000]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([f"{folder}/{info.base_name}" for info in part], pa.string()),
+                         pa.array([info.size or 0 for info in part], pa.int64()),
+                         pa.array([info.type == pafs.FileType.Directory for info in part], pa.bool_())],
+                        names=["path", "size", "is_folder"],
+                    )
+
+    tasks = folders.sparkSession.sparkContext.defaultParallelism
+    return folders.select("path").repartition(tasks, "path").mapInArrow(
+        list_batches, "path string, size long, is_folder boolean")
+
+
 def write_text_file(path: str, text: str) -> None:
     """Write one small file from the driver (manifests, markers)."""
     _put(path, text.encode("utf-8"), None)

@@ -78,3 +78,30 @@ def test_scan_images_lists_store(spark, tmp_path):
     (store / "notes.txt").write_text("made-up stray file")
     got = [(r.image_id, r.key, r.size, bytes(r.content)) for r in scan_images(spark, str(tmp_path / "store")).collect()]
     assert got == [("0000000001", "images/0000000001.png", 24, b"\x89PNG made-up image bytes")]
+
+
+def test_upload_resumes_from_what_the_store_holds(spark, tmp_path):
+    """Made-up files: one is missing at first and is the only one copied later."""
+    from detframe.plans.ingest import upload_dataset
+
+    source, store = tmp_path / "source", tmp_path / "store"
+    for folder in ("image_2", "label_2/deeper"):
+        (source / folder).mkdir(parents=True)
+    (source / "image_2/1.png").write_bytes(b"one")
+    (source / "label_2/1.txt").write_bytes(b"")
+    (source / "label_2/2.txt").write_bytes(b"Car")
+    (source / "label_2/deeper/3.txt").write_bytes(b"no image")
+    listing = ing.list_files(spark, str(source)).unionByName(
+        spark.createDataFrame([(f"{source}/image_2/2.png", 3)], "path string, size long"))
+    assert listing.count() == 5
+
+    def upload():
+        results, report = upload_dataset(spark, listing, str(source), str(store))
+        return [r["key"] for r in results.where("not ok").collect()], {tuple(r) for r in report.collect()}
+
+    assert upload() == (["images/2.png"], {("image", 1, 0, 1, 3), ("label", 2, 0, 0, 3)})
+    (source / "image_2/2.png").write_bytes(b"two")
+    assert upload() == ([], {("image", 1, 1, 0, 3), ("label", 0, 2, 0, 0)})
+    assert (store / "images/2.png").read_bytes() == b"two"
+    empty = upload_dataset(spark, listing.limit(0), str(source), str(tmp_path / "nowhere"))[1]
+    assert {tuple(r) for r in empty.collect()} == {("image", 0, 0, 0, 0), ("label", 0, 0, 0, 0)}
