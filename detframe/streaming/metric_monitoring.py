@@ -5,8 +5,13 @@ The stream keeps per-window aggregates in state under a watermark on ``ts``
 and counted.  Each micro-batch writes the windows it changed, tagged with its
 batch id (update mode), so the current value of a window is its row from the
 latest batch; windows still open when the input ends are therefore complete
-too.  After each batch the alarm transitions are rebuilt from the error-sum
-windows and written as the second output.
+too.
+
+Alarm transitions are the second output.  Between batches the stream keeps only
+the error sums of windows that can still change, a few for each endpoint.  A
+batch adds its own to them, writes the transitions that nothing can change any
+more as settled, and the others as open; ``current_alarms`` puts both together.
+No batch reads earlier windows.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ from pyspark.sql import types as T
 
 from detframe.functions.maps import render_dimensions
 from detframe.operators import monitoring as mon
+from detframe.session import checkpoint
 from detframe.sources.files import write_text_file
 from detframe.streaming.common import LateRowLog, dropped_rows, file_stream, run_until_idle
 
@@ -30,6 +36,7 @@ POINT_SCHEMA = T.StructType([
     T.StructField("unit", T.StringType()),
 ])
 
+CLOCK_SCHEMA = "settled_before long, newest long, batch_id long"
 KEY = ["window_start", "namespace", "metric_name", "dimensions"]
 
 
@@ -44,13 +51,13 @@ def start(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, late
         F.sum("value").alias("_sum"), F.avg("value").alias("_avg"), F.max("value").alias("_max"),
         F.count(F.lit(1)).alias("n_points"), F.first("endpoint_name", ignorenulls=True).alias("endpoint_name"))
 
+    lateness_seconds = spark.sql(f"SELECT unix_seconds(timestamp_seconds(0) + INTERVAL {lateness})").first()[0]
+
     def commit(batch: DataFrame, batch_id: int) -> None:
         batch.select(F.col("window.start").alias("window_start"), "namespace", "metric_name", "dimensions",
                      "_sum", "_avg", "_max", "n_points", "endpoint_name").write.mode("overwrite").parquet(
             f"{out_dir}/windows/batch_id={batch_id}")
-        # The alarm output is rebuilt from the error-sum windows after every batch;
-        # those windows number endpoints x periods, independent of the point volume.
-        alarm_rows(current_windows(batch.sparkSession, out_dir, "Invocation5XXErrors")).write.mode("overwrite").parquet(f"{out_dir}/alarms")
+        follow_alarms(batch.sparkSession, out_dir, batch_id, lateness_seconds)
 
     writer = aggs.writeStream.outputMode("update").foreachBatch(commit).option("checkpointLocation", checkpoint)
     writer = writer.queryName(name) if name else writer
@@ -71,10 +78,44 @@ def rollup_rows(windows: DataFrame) -> DataFrame:
     return mon.pick_statistic(windows)
 
 
-def alarm_rows(windows: DataFrame, metric: str = "Invocation5XXErrors", threshold: float = 1.0) -> DataFrame:
-    sums = windows.where(F.col("metric_name") == metric).groupBy("endpoint_name", "window_start").agg(
-        F.sum("_sum").alias("errors"))
-    return mon.alarm_transitions(sums, threshold)
+def follow_alarms(spark: SparkSession, out_dir: str, batch_id: int, lateness_seconds: int, metric: str = "Invocation5XXErrors",
+                  threshold: float = 1.0) -> None:
+    """Take one batch's windows into the alarm state and write the transitions they lead to.
+
+    Everything goes to folders of this batch and depends on the batch before
+    only, so a batch that is repeated after a failure gives the same result.
+    """
+    changed = spark.read.parquet(f"{out_dir}/windows/batch_id={batch_id}")
+    sums = changed.where(F.col("metric_name") == metric).select(*KEY, "endpoint_name", "_sum", F.lit(batch_id).alias("_from"))
+    settled_before = newest = None
+    if batch_id > 0:
+        settled_before, newest, _ = spark.read.schema(CLOCK_SCHEMA).json(f"{out_dir}/alarm_clock/{batch_id - 1}.json").first()
+        sums = sums.unionByName(spark.read.parquet(f"{out_dir}/alarm_state/batch_id={batch_id - 1}"))
+    sums = checkpoint(sums.groupBy(*KEY, "endpoint_name").agg(
+        F.max_by("_sum", "_from").alias("_sum"), F.max("_from").alias("_from")))
+
+    # The next batch drops points by what was the newest window before this one.
+    start = F.unix_seconds("window_start")
+    settled = settled_before
+    if newest is not None:
+        settled = max(settled_before or 0, (newest - lateness_seconds) // mon.PERIOD_SECONDS * mon.PERIOD_SECONDS)
+    latest = changed.agg(F.max(start)).first()[0]
+    newest = max((time for time in (newest, latest) if time is not None), default=None)
+
+    by_endpoint = sums.groupBy("endpoint_name", "window_start").agg(F.sum("_sum").alias("errors"))
+    transitions = mon.alarm_transitions(by_endpoint, threshold).where(start >= F.lit(settled_before or 0))
+    transitions.withColumn("settled", start < F.lit(settled or 0)).write.mode("overwrite").parquet(f"{out_dir}/alarms/batch_id={batch_id}")
+    # One settled window more is kept, since a transition depends on the window before it.
+    sums.where(start >= F.lit((settled or 0) - mon.PERIOD_SECONDS)).write.mode("overwrite").parquet(
+        f"{out_dir}/alarm_state/batch_id={batch_id}")
+    write_text_file(f"{out_dir}/alarm_clock/{batch_id}.json", json.dumps({"settled_before": settled, "newest": newest, "batch_id": batch_id}))
+
+
+def current_alarms(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every alarm transition so far: the settled ones, and those that the latest batch left open."""
+    written = spark.read.parquet(f"{out_dir}/alarms")
+    latest = spark.read.schema(CLOCK_SCHEMA).json(f"{out_dir}/alarm_clock").agg(F.max("batch_id")).first()[0]
+    return written.where(F.col("settled") | (F.col("batch_id") == F.lit(latest))).select("endpoint_name", "window_start", "state")
 
 
 def monitor_available(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,

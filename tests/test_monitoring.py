@@ -51,3 +51,35 @@ def test_alarm_clears_on_silence(spark):
                                    "dimensions map<string,string>, value double, unit string")
     got = sorted((r.window_start.strftime("%H:%M"), r.state) for r in mon.metric_alarms(points).collect())
     assert got == [("10:00", "ALARM"), ("10:10", "OK"), ("10:40", "ALARM"), ("10:45", "OK")]
+
+
+def test_stream_keeps_alarm_state_between_batches(spark, tmp_path):
+    """Made-up errors: a point that comes a batch late joins two alarms while they are still open."""
+    from datetime import datetime, timedelta
+
+    from detframe.operators import monitoring as mon
+    from detframe.streaming import metric_monitoring as stream
+
+    start = datetime(2024, 5, 1)
+    batches = [
+        [(0, "a", 1.0), (1, "a", 2.0), (1, "b", 0.0)],
+        [(3, "a", 1.0), (3, "b", 0.5)],
+        [(2, "a", 1.0), (3, "b", 0.5)],
+        [(9, "a", 0.0), (9, "b", 3.0)],
+        [(20, "a", 1.0)],
+        [(40, "b", 0.0)],
+        [(41, "b", 0.0)],
+    ]
+    for n, batch in enumerate(batches):
+        rows = [
+            (start + timedelta(minutes=5 * at, seconds=n), start + timedelta(hours=n), "Endpoint", "Invocation5XXErrors", {"EndpointName": name}, value, "Count")
+            for at, name, value in batch
+        ]
+        spark.createDataFrame(rows, stream.POINT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        stream.start(spark, f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/checkpoint", files_per_trigger=1).awaitTermination()
+        seen = mon.metric_alarms(spark.read.schema(stream.POINT_SCHEMA).parquet(f"{tmp_path}/landing"))
+        found = stream.current_alarms(spark, f"{tmp_path}/out")
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, seen.select(found.columns).collect()))
+    clocks = spark.read.schema(stream.CLOCK_SCHEMA).json(f"{tmp_path}/out/alarm_clock").orderBy("batch_id").collect()
+    state = spark.read.parquet(f"{tmp_path}/out/alarm_state/batch_id={clocks[-1].batch_id}")
+    assert {(r["window_start"] - start) / timedelta(minutes=5) for r in state.collect()} <= {37, 38, 39, 40, 41}
