@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from detframe.functions.formatting import one_decimal_exact
 from detframe.operators.requests import is_variant_object, variant_field, variant_type
-from detframe.schemas import DETECTION_TYPE
+from detframe.schemas import CLASS_IDS, DETECTION_TYPE
 
 # Summary wording of the prediction API (Spanish, as returned to clients).
 SUMMARY_PREFIX = "Detectados: "
@@ -138,3 +138,28 @@ def to_pixel_boxes(boxes: DataFrame) -> DataFrame:
         "box_h": F.greatest(F.lit(1.0), F.col("y2") - F.col("y1")),
         "label": F.concat(name, F.lit(" "), percent, F.lit("%")),
     })
+
+
+def known_class(e: Column, class_ids: dict[str, int] | None = None) -> Column:
+    """A raw detection's class name if it is a detection class, else the name of its class id, else null."""
+    class_ids = class_ids or CLASS_IDS
+    names = F.create_map(*[F.lit(part) for name, number in class_ids.items() for part in (number, name)])
+    read = _detection(e)
+    return F.when(read["class_name"].isin(list(class_ids)), read["class_name"]).otherwise(
+        F.try_element_at(names, read["class_id"]))
+
+
+def confident_boxes(answers: DataFrame, min_confidence: float, class_ids: dict[str, int] | None = None) -> DataFrame:
+    """Pixel boxes of the detections in ``response`` that are confident, finite and of a known class.
+
+    ``answers`` also has the image's ``img_w`` and ``img_h``; its columns are kept, with
+    ``pos``, ``class_name``, ``confidence`` and the box added.
+    """
+    found = canonical_boxes(answers).withColumns({
+        "class_name": known_class(F.col("_e"), class_ids), "confidence": _detection(F.col("_e"))["confidence"]})
+    read = ["x1", "y1", "x2", "y2", "class_name", "confidence"]
+    # The generator has each value read once from the response; later filters would repeat the reading.
+    boxes = to_pixel_boxes(found.select(*[name for name in found.columns if name not in read], F.inline(F.array(F.struct(*read)))))
+    finite = F.greatest(*[F.abs(side) for side in ("x1", "y1", "x2", "y2")]) < float("inf")
+    return boxes.where((F.col("confidence") >= min_confidence) & F.col("class_name").isNotNull() & finite).drop(
+        "_e", "response", "label", "box_w", "box_h")

@@ -16,19 +16,23 @@ from pyspark.sql import functions as F
 BUCKET_HEX_CHARS = 4
 
 
-def seeded_rank(ids: DataFrame, id_col: str, salt: str, hex_chars: int = BUCKET_HEX_CHARS) -> DataFrame:
-    """Add ``rank`` (1-based) and ``total`` to a frame of distinct ids."""
+def seeded_rank(ids: DataFrame, id_col: str, salt: str, hex_chars: int = BUCKET_HEX_CHARS, within: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``rank`` (1-based) and ``total`` to a frame of distinct ids.
+
+    With ``within`` columns, the ids of each of their groups are ranked by themselves.
+    """
     digest = F.md5(F.concat(F.lit(salt), F.col(id_col)))
     hashed = ids.withColumn("_digest", digest).withColumn("_bucket", F.substring("_digest", 1, hex_chars))
-    counts = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = hashed.groupBy(*within, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*within).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_bucket",
+        *within, "_bucket",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy()).alias("total"),
+        F.sum("_n").over(Window.partitionBy(*within)).alias("total"),
     )
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy("_digest", id_col))
-    ranked = hashed.withColumn("_local", local).join(F.broadcast(offsets), "_bucket")
+    local = F.row_number().over(Window.partitionBy(*within, "_bucket").orderBy("_digest", id_col))
+    # Without groups there are at most 16**k offsets; the number of groups has no such bound.
+    ranked = hashed.withColumn("_local", local).join(offsets if within else F.broadcast(offsets), [*within, "_bucket"])
     return ranked.withColumn("rank", (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
         "_digest", "_bucket", "_local", "_offset"
     )
@@ -42,11 +46,11 @@ def sample_ids(ids: DataFrame, id_col: str = "image_id", n: int | None = None, s
     return ranked.select(id_col, "rank")
 
 
-def split_ids(ids: DataFrame, id_col: str = "image_id", fraction: float = 0.8, seed: int = 42) -> DataFrame:
-    """The first ``floor(fraction * count)`` ids by seeded order are 'train'."""
-    ranked = seeded_rank(ids, id_col, f"{seed}:")
+def split_ids(ids: DataFrame, id_col: str = "image_id", fraction: float = 0.8, seed: int = 42, within: tuple[str, ...] = ()) -> DataFrame:
+    """The first ``floor(fraction * count)`` ids by seeded order are 'train', in each group of the ``within`` columns."""
+    ranked = seeded_rank(ids, id_col, f"{seed}:", within=within)
     n_train = F.floor(F.col("total") * F.lit(fraction))
-    return ranked.select(id_col, F.when(F.col("rank") <= n_train, "train").otherwise("val").alias("split"))
+    return ranked.select(*within, id_col, F.when(F.col("rank") <= n_train, "train").otherwise("val").alias("split"))
 
 
 def ordered_rank(df: DataFrame, part: str, order: str, buckets: int = 4096) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from detframe.operators import costs
 from detframe.operators import monitoring as mon
 from detframe.sources import tables
 
@@ -38,3 +39,12 @@ def late_points_report(spark: SparkSession, root: str) -> DataFrame:
 
 def endpoint_error_budget(spark: SparkSession, root: str, budget: float = 0.01) -> DataFrame:
     return mon.endpoint_error_budget(_points(spark, root), budget)
+
+
+def budget_forecast(spark: SparkSession, root: str, budget: float = costs.MONTHLY_BUDGET) -> DataFrame:
+    """What training, endpoints and the label ETL cost per day, against the monthly budget."""
+    points = _points(spark, root)
+    training = costs.training_spans(tables.read_table(spark, root, "run_registry"), tables.read_table(spark, root, "run_notices"))
+    etl = costs.etl_seconds(mon.distinct_points(points.where("metric_name = 'ExecutionTime'")))
+    return costs.budget_forecast(
+        costs.seconds_per_day(training), costs.seconds_per_day(costs.endpoint_spans(points)), etl, budget)

@@ -80,3 +80,32 @@ mtd AS (
   FROM daily WINDOW w AS (PARTITION BY endpoint_name, date_trunc('month', day) ORDER BY day
                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
 SELECT *, CASE WHEN mtd_invocations * 0.01 > 0 THEN mtd_errors / (mtd_invocations * 0.01) END AS budget_used FROM mtd"""
+
+BUDGET_FORECAST = "WITH " + POINTS + """,
+notices AS (
+  SELECT received_at, coalesce(nullif(j->>'$.training_job_name', ''), nullif(j->>'$.TrainingJobName', ''),
+                               nullif(j->>'$.training_job.TrainingJobName', ''), nullif(j->>'$.detail.TrainingJobName', '')) AS run_name
+  FROM (SELECT received_at, CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS j FROM run_notices)),
+spans AS (
+  SELECT 'training' AS kind, epoch(r.created_at) AS t0,
+         least(epoch(r.created_at) + 28800, epoch(min(n.received_at))) AS t1
+  FROM run_registry r LEFT JOIN notices n ON n.run_name = r.run_name AND n.received_at > r.created_at
+  GROUP BY r.run_name, r.created_at
+  UNION ALL
+  SELECT 'endpoint', epoch(min(ts)), epoch(max(ts)) FROM points
+  WHERE namespace = 'Detector/Endpoint' AND dimensions['EndpointName'] IS NOT NULL GROUP BY dimensions['EndpointName']),
+days AS (SELECT *, unnest(range(CAST(floor(t0 / 86400) AS BIGINT), CAST(floor(t1 / 86400) AS BIGINT) + 1)) AS d FROM spans),
+costs AS (
+  SELECT kind, d, (least(t1, (d + 1) * 86400) - greatest(t0, d * 86400)) / 3600 * 0.736 AS usd FROM days
+  UNION ALL
+  SELECT 'etl', CAST(floor(epoch(ts) / 86400) AS BIGINT), value / 3600 * 0.88 FROM points
+  WHERE metric_name = 'ExecutionTime' AND dimensions['JobName'] = 'label-etl' AND value > 0 AND isfinite(value)),
+daily AS (
+  SELECT DATE '1970-01-01' + CAST(d AS INTEGER) AS day, coalesce(sum(usd) FILTER (WHERE kind = 'training'), 0) AS training_usd,
+         coalesce(sum(usd) FILTER (WHERE kind = 'endpoint'), 0) AS endpoint_usd,
+         coalesce(sum(usd) FILTER (WHERE kind = 'etl'), 0) AS etl_usd
+  FROM costs GROUP BY d HAVING sum(usd) > 0),
+months AS (
+  SELECT *, sum(training_usd + endpoint_usd + etl_usd) OVER (PARTITION BY date_trunc('month', day) ORDER BY day) AS month_usd FROM daily),
+forecasts AS (SELECT *, month_usd / day(day) * day(last_day(day)) AS forecast_usd FROM months)
+SELECT *, month_usd >= 59 AS alert_50, month_usd >= 94.4 AS alert_80, forecast_usd >= 118 AS alert_forecast FROM forecasts"""

@@ -51,11 +51,12 @@ def prepared_images(spark: SparkSession, annotations: DataFrame, objects: DataFr
     return images, normalized
 
 
-def label_bodies(normalized: DataFrame, class_ids: dict[str, int] | None = None) -> DataFrame:
+def label_bodies(normalized: DataFrame, class_ids: dict[str, int] | None = None,
+                 keys: tuple[str, ...] = ("image_id", "split")) -> DataFrame:
     """Label file bodies of images that have a size and no NULL box value."""
     encoded = ds.label_lines_text(ds.encode_classes(normalized.where(~F.col("missing")), class_ids))
     null_value = F.col("cx").isNull() | F.col("cy").isNull() | F.col("w").isNull() | F.col("h").isNull()
-    return ds.build_label_files(encoded.withColumn("text", F.when(~null_value, F.col("text"))))
+    return ds.build_label_files(encoded.withColumn("text", F.when(~null_value, F.col("text"))), keys)
 
 
 @dataclass

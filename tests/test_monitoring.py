@@ -14,6 +14,7 @@ CASES = [
     ("error_rate_windows", monitoring.error_rate_windows, monitoring_sql.ERROR_RATE_WINDOWS),
     ("late_points_report", monitoring.late_points_report, monitoring_sql.LATE_POINTS_REPORT),
     ("endpoint_error_budget", monitoring.endpoint_error_budget, monitoring_sql.ENDPOINT_ERROR_BUDGET),
+    ("budget_forecast", monitoring.budget_forecast, monitoring_sql.BUDGET_FORECAST),
 ]
 
 
