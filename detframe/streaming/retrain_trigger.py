@@ -1,24 +1,27 @@
 """Fire retraining signals from label uploads as they arrive.
 
-Notices land as Parquet files in arrival (event id) order.  Admission is a
-stream-static join with the stored images; the counter fold runs in
-``applyInPandasWithState`` keyed by bucket, holding (count, last firing,
-last event id) per bucket in the checkpoint.  A notice whose event id is not
-above the bucket's last one is a repeated delivery and is skipped.  Each
-call only sees one micro-batch of one bucket, so memory is bounded by the
-trigger size.
+Notices land as Parquet files in arrival (event id) order.  Every micro-batch looks
+up the images stored by then, and carries the counters of the storage buckets on with
+the same distributed search as the batch job, so no task sees all arrivals of a bucket.
+
+Between batches the stream keeps one row per bucket: the labels since its last signal,
+that signal's time and the last event id.  A notice whose event id is not above the
+last one is a repeated delivery and is skipped.  Signals and counters go to files of
+their batch and depend on the batch before only, so a repeated batch fires nothing twice.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from detframe.operators.retraining import admit_labels
+from detframe.operators import retraining as rt
+from detframe.session import checkpoint as written_once
+from detframe.sources.files import write_text_file
 from detframe.streaming.common import file_stream, run_until_idle
 
 ARRIVAL_SCHEMA = T.StructType([
@@ -27,49 +30,42 @@ ARRIVAL_SCHEMA = T.StructType([
     T.StructField("size", T.LongType()),
 ])
 
-SIGNAL_SCHEMA = "bucket string, fired_at timestamp, event_id long, new_images long"
-STATE_SCHEMA = "count long, last_fire_us long, last_event long"
-DAY_US = 86_400_000_000
+COUNTER_SCHEMA = "bucket string, count long, last_fire_us long, last_event long"
 
 
-def counter_fold(threshold: int = 500, min_days: float = 3.0):
-    cool_down_us = int(min_days * DAY_US)
+def carry_on(batch: DataFrame, batch_id: int, objects: DataFrame, out_dir: str, threshold: int = 500, min_days: float = 3.0) -> None:
+    """Take one batch of notices into the counters, and write the signals they fire."""
+    spark = batch.sparkSession
+    before = []
+    if batch_id > 0:
+        before = spark.read.schema(COUNTER_SCHEMA).json(f"{out_dir}/counters/{batch_id - 1}.json").collect()
+    seen = spark.createDataFrame([(row["bucket"], row["last_event"]) for row in before], "bucket string, last_event long")
+    # There is one counter per storage bucket.
+    new = batch.join(F.broadcast(seen), "bucket", "left").where("last_event is null or event_id > last_event").drop("last_event")
+    accepted = written_once(rt.admit_labels(new, objects).where("accepted").select("bucket", "event_id", "event_time"))
+    fired, counters = rt.fold_labels(
+        accepted, {row["bucket"]: (row["count"], row["last_fire_us"]) for row in before}, threshold, min_days)
+    spark.createDataFrame(fired, rt.SIGNAL_SCHEMA).write.mode("overwrite").parquet(f"{out_dir}/signals/batch_id={batch_id}")
 
-    def fold(key, batches, state):
-        import pandas as pd
-
-        count, last_fire, last_event = state.get if state.exists else (0, 0, -1)
-        frames = [b for b in batches if len(b)]
-        rows = pd.concat(frames) if frames else pd.DataFrame(columns=["event_id", "event_time"])
-        rows = rows.drop_duplicates("event_id").sort_values("event_id")
-        out = []
-        for event_id, event_time in zip(rows["event_id"].tolist(), rows["event_time"].tolist()):
-            if event_id <= last_event:
-                continue
-            last_event = event_id
-            count += 1
-            t_us = int(pd.Timestamp(event_time).value // 1000)
-            if count >= threshold and t_us - last_fire >= cool_down_us:
-                out.append((key[0], pd.Timestamp(event_time), event_id, count))
-                count, last_fire = 0, t_us
-        state.update((count, last_fire, last_event))
-        yield pd.DataFrame(out, columns=["bucket", "fired_at", "event_id", "new_images"])
-
-    return fold
+    last = {row["bucket"]: row["last_event"] for row in before}
+    last.update({row["bucket"]: row["last"] for row in accepted.groupBy("bucket").agg(F.max("event_id").alias("last")).collect()})
+    rows = [{"bucket": bucket, "count": count, "last_fire_us": micros, "last_event": last[bucket]}
+            for bucket, (count, micros) in counters.items()]
+    write_text_file(f"{out_dir}/counters/{batch_id}.json", "\n".join(map(json.dumps, rows)))
 
 
 def start(spark: SparkSession, landing: str, objects: Callable[[], DataFrame], out_dir: str, checkpoint: str,
           threshold: int = 500, min_days: float = 3.0, files_per_trigger: int = 4, available_now: bool = True):
+    """Start the stream; ``objects`` gives the images stored at the time of each batch."""
     arrivals = file_stream(spark, landing, ARRIVAL_SCHEMA, files_per_trigger)
-    admitted = admit_labels(arrivals, objects(), dedupe=False).where("accepted").select("bucket", "event_id", "event_time")
-    signals = admitted.groupBy("bucket").applyInPandasWithState(
-        counter_fold(threshold, min_days), SIGNAL_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = signals.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = arrivals.writeStream.foreachBatch(
+        lambda batch, batch_id: carry_on(batch, batch_id, objects(), out_dir, threshold, min_days)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(out_dir)
+    return writer.start()
 
 
 def trigger_available(spark: SparkSession, landing: str, objects: Callable[[], DataFrame], out_dir: str,
                       checkpoint: str, threshold: int = 500, min_days: float = 3.0) -> DataFrame:
+    """Run over everything landed; return all signals so far."""
     run_until_idle(start(spark, landing, objects, out_dir, checkpoint, threshold, min_days))
-    return spark.read.parquet(out_dir).select("bucket", "fired_at", "event_id", "new_images")
+    return spark.read.schema(rt.SIGNAL_SCHEMA).parquet(f"{out_dir}/signals").select("bucket", "fired_at", "event_id", "new_images")
