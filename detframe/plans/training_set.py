@@ -208,25 +208,26 @@ def build_label_files(spark: SparkSession, root: str) -> DataFrame:
     return label_bodies(normalized)
 
 
-def _export(spark: SparkSession, root: str) -> Export:
+def export_tables(spark: SparkSession, root: str) -> Export:
+    """Export the dataset of a table folder; the jobs below take the result, so that one export serves all."""
     objects = _objects(spark, root)
     return run_export(spark, curated(spark, root), objects, fresh_dir(spark, "datasets"), content=head_bytes(objects))
 
 
-def export_dataset(spark: SparkSession, root: str) -> DataFrame:
+def export_dataset(spark: SparkSession, root: str, export: Export | None = None) -> DataFrame:
     """Export the dataset; one status row per split image.
 
     The image table holds each object's leading bytes, which is what gets
     written as the image file here; with a real store use ``run_export`` with
     ``image_root`` to copy whole objects by key.
     """
-    result = _export(spark, root)
+    result = export or export_tables(spark, root)
     return result.status.select("image_id", "split", "ok", "error",
                                 F.lit(result.manifest_written).alias("manifest_written"))
 
 
-def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
-    result = _export(spark, root)
+def dataset_manifest(spark: SparkSession, root: str, export: Export | None = None) -> DataFrame:
+    result = export or export_tables(spark, root)
     schema = T.StructType([
         T.StructField("path", T.StringType()), T.StructField("train", T.StringType()),
         T.StructField("val", T.StringType()), T.StructField("names", T.MapType(T.IntegerType(), T.StringType())),
@@ -270,13 +271,13 @@ def dataset_preparation(spark: SparkSession, root: str, n: int | None = None) ->
     return result.status.select("image_id", "split", "ok", "error", "body")
 
 
-def dataset_inventory(spark: SparkSession, root: str) -> DataFrame:
-    result = _export(spark, root)
+def dataset_inventory(spark: SparkSession, root: str, export: Export | None = None) -> DataFrame:
+    result = export or export_tables(spark, root)
     return dataset_inventory_of(exported_files(spark, result))
 
 
-def validate_dataset(spark: SparkSession, root: str) -> DataFrame:
-    result = _export(spark, root)
+def validate_dataset(spark: SparkSession, root: str, export: Export | None = None) -> DataFrame:
+    result = export or export_tables(spark, root)
     return validate_dataset_of(dataset_inventory_of(exported_files(spark, result)))
 
 

@@ -153,3 +153,12 @@ def test_crowded_images_by_exact_median(spark, counts, typical):
     assert [(r.n_annotations, r.typical_count) for r in found] == [(counts[-1], typical)]
     # Exactly so many times the median is not above it.
     assert crowded_by_split(annotations, splits, factor=counts[-1] / typical).isEmpty()
+
+
+def test_one_export_serves_the_manifest_inventory_and_gate(spark, sf0001, monkeypatch):
+    export = ts.export_tables(spark, sf0001)
+    monkeypatch.setattr(ts, "run_export", None)
+    inventory = ts.dataset_inventory(spark, sf0001, export).first()
+    assert inventory.train_images == export.status.where("ok and split = 'train'").count() > 0
+    assert inventory.has_manifest == export.manifest_written == ts.validate_dataset(spark, sf0001, export).first().ok
+    assert ts.dataset_manifest(spark, sf0001, export).count() == int(export.manifest_written)
