@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every job relies on: UTC timestamps, adaptive execution
 # with skew-join splitting, and Arrow batches for the few Python steps.
@@ -82,3 +82,30 @@ def checkpoint(df, *partition_by: str):
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class StageTables:
+    """Tables between the steps of a long job, which are dropped as soon as no later step reads them.
+
+    Like ``checkpoint``, but a job with many rounds does not keep all of its rounds on
+    disk.  Only folders that this object has written are ever removed.
+    """
+
+    def __init__(self):
+        self._written: list[tuple[DataFrame, str]] = []
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write a frame in the shared folder and read it back."""
+        path = f"{shared_dir(df.sparkSession)}/detframe/stage/{uuid.uuid4().hex}"
+        df.write.option("compression", "zstd").parquet(path)
+        table = df.sparkSession.read.parquet(path)
+        self._written.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove written tables; frames that still read them can no longer be used."""
+        for table, path in [entry for entry in self._written if any(entry[0] is table for table in tables)]:
+            context = table.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+        self._written = [entry for entry in self._written if all(entry[0] is not table for table in tables)]
