@@ -32,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from detframe.session import checkpoint
+from detframe.session import StageTables, checkpoint
 
 UNKNOWN_LANGUAGE = "und"
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
@@ -151,7 +151,7 @@ def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["block", "ranks", "ids"])
 
 
-def _frequent(counted: DataFrame, keys: list[str], min_count: int) -> DataFrame:
+def _frequent(counted: DataFrame, keys: list[str], min_count: int, stages: StageTables) -> DataFrame:
     """The places of units that occur often enough, with the unit's id and count in all blocks.
 
     A block has one row per unit, so even the most frequent unit has few of all rows.
@@ -160,13 +160,13 @@ def _frequent(counted: DataFrame, keys: list[str], min_count: int) -> DataFrame:
     same = Window.partitionBy(*keys)
     numbered = counted.repartition(*keys).withColumn("row", F.monotonically_increasing_id())
     totals = numbered.withColumns({"n": F.sum("count").over(same), "id": F.min("row").over(same)})
-    return checkpoint(totals.where(F.col("n") >= min_count).drop("count"))
+    return stages.write(totals.where(F.col("n") >= min_count).drop("count"))
 
 
-def _with_known(blocks: DataFrame, frequent: DataFrame) -> DataFrame:
+def _with_known(blocks: DataFrame, frequent: DataFrame, stages: StageTables) -> DataFrame:
     """Blocks as rows of their frequent units only."""
     known = frequent.groupBy("block").agg(F.collect_list(F.struct("code", "id", "n")).alias("known"))
-    return checkpoint(blocks.join(known, "block").mapInArrow(_advance, "block long, ranks binary, ids binary"))
+    return stages.write(blocks.join(known, "block").mapInArrow(_advance, "block long, ranks binary, ids binary"))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4) -> tuple[DataFrame, list[DataFrame]]:
@@ -182,20 +182,25 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4) -
         F.concat(F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase + PIECE_ENDS + "\t", plain),
                  F.lit("\n")).alias("text"))
     blocks = texts.mapInArrow(_encode, "lang string, words array<string>, counts array<long>, codes binary")
-    blocks = checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
-    sizes = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n_words"))
+    stages = StageTables()
+    blocks = stages.write(blocks.withColumn("block", F.monotonically_increasing_id()))
+    sizes = checkpoint(blocks.groupBy("lang").agg(
+        F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n_words")))
 
     counted = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "w")).select(
         "block", "lang", "code", F.col("w.words").alias("word"), F.col("w.counts").alias("count"))
-    frequent = _frequent(counted, ["lang", "word"], min_count)
+    frequent = _frequent(counted, ["lang", "word"], min_count, stages)
     none = F.array().cast("array<long>")
-    levels = [frequent.where("row = id").select("id", "lang", F.array("word").alias("words"), "n", none.alias("heads"), none.alias("tails"))]
-    blocks = blocks.select("block", "codes")
+    levels = [checkpoint(frequent.where("row = id").select(
+        "id", "lang", F.array("word").alias("words"), "n", none.alias("heads"), none.alias("tails")))]
     for _ in range(max_words - 1):
-        blocks = _with_known(blocks, frequent)
+        # Each round reads only what the last one wrote.
+        read, blocks = (blocks, frequent), _with_known(blocks.drop("lang", "words", "counts"), frequent, stages)
+        stages.drop(*read)
         pairs = blocks.mapInArrow(_pairs, "block long, code long, left long, right long, count long")
-        frequent = _frequent(pairs, ["left", "right"], min_count)
+        frequent = _frequent(pairs, ["left", "right"], min_count, stages)
         levels.append(checkpoint(_named_phrases(frequent.where("row = id"), levels[-1])))
+    stages.drop(blocks, frequent)
     return sizes, levels
 
 
