@@ -23,3 +23,18 @@ def test_a_missing_folder_stops_no_other_run(spark, tmp_path):
     assert counts == {"s/labels": (1, 1, 0), "s/labels_backup": (0, 0, 0), "": (1, 1, 0), "gone": (0, 0, 1)}
     assert sorted((r.run, r.image_id) for r in spark.read.parquet(table).collect()) == [(".", "2"), ("s/labels", "1")]
     assert spark.read.parquet(metrics).count() == 16
+
+
+def test_one_large_folder_is_written_by_many_tasks(spark, tmp_path):
+    lines = spark.range(0, 800, 1, 8).selectExpr(
+        "concat('store://a/', id, '.txt') AS file_path", "0 AS line_no", "'Car 0 0 0 1 1 2 2 1 1 1 1 1 1 1' AS value")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        curation.run_label_etl_by_folder(spark, lines, spark.createDataFrame([("store://a",)], "folder string"),
+                                         f"{tmp_path}/table", f"{tmp_path}/metrics")
+    finally:
+        spark.conf.set(threshold, before)
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 800
+    assert len(list((tmp_path / "table").glob("run=*/*.parquet"))) == 8
