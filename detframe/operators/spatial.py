@@ -6,8 +6,9 @@ its own grid.  A box is stored in those "home" cells and "probes" the cells
 it covers on every coarser grid.  Two boxes that overlap share a cell on the
 coarser of their two grids, where one is at home and the other probes, so
 joining home cells to probe cells on (group keys, level, cell) yields every
-overlapping pair, plus only near neighbours.  The number of rows per box is
-at most 4 per level, and levels are counted from the data.
+overlapping pair, plus only near neighbours.  Of the cells that two boxes share,
+only the one with the lowest column and row counts, so a pair is found once.  The
+number of rows per box is at most 4 per level, and levels are counted from the data.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def _cells(level: Column, base: float) -> Column:
     xs = F.sequence(x0.try_cast("bigint"), x1.try_cast("bigint"))
     ys = F.sequence(y0.try_cast("bigint"), y1.try_cast("bigint"))
     return F.flatten(F.transform(xs, lambda cx: F.transform(ys, lambda cy: F.struct(
-        level.alias("level"), cx.alias("cx"), cy.alias("cy")))))
+        level.alias("level"), cx.alias("cx"), cy.alias("cy"), (cx == x0).alias("first_x"), (cy == y0).alias("first_y")))))
 
 
 def home_cells(boxes: DataFrame, base: float = BASE_CELL) -> DataFrame:
@@ -63,13 +64,17 @@ def overlap_candidates(left: DataFrame, right: DataFrame, keys: list[str], left_
     rf = with_levels(right.select(*keys, *right_id, *box), base)
     max_level = lf.agg(F.max("_level")).union(rf.agg(F.max("_level"))).agg(F.max("max(_level)")).collect()[0][0] or 0
 
-    def side(df: DataFrame, ids: list[str], cells: DataFrame) -> DataFrame:
+    def side(name: str, ids: list[str], cells: DataFrame) -> DataFrame:
         return cells.select(*keys, *ids, F.col("_cell.level").alias("_l"), F.col("_cell.cx").alias("_cx"),
-                            F.col("_cell.cy").alias("_cy"))
+                            F.col("_cell.cy").alias("_cy"), F.col("_cell.first_x").alias(f"_{name}x"),
+                            F.col("_cell.first_y").alias(f"_{name}y"), F.col("_level").alias(f"_{name}"))
 
     on = keys + ["_l", "_cx", "_cy"]
-    a = side(lf, left_id, home_cells(lf, base)).join(side(rf, right_id, probe_cells(rf, max_level, base)), on)
-    b = side(lf, left_id, probe_cells(lf, max_level, base)).join(side(rf, right_id, home_cells(rf, base)), on)
+    # The lowest shared column is the first one of either box, and so is the lowest row.
+    lowest = (F.col("_ax") | F.col("_bx")) & (F.col("_ay") | F.col("_by"))
+    a = side("a", left_id, home_cells(lf, base)).join(side("b", right_id, probe_cells(rf, max_level, base)), on).where(lowest)
+    b = side("a", left_id, probe_cells(lf, max_level, base)).join(side("b", right_id, home_cells(rf, base)), on).where(
+        lowest & (F.col("_a") < F.col("_b")))
     return a.select(*keys, *left_id, *right_id).unionByName(b.select(*keys, *left_id, *right_id)).distinct()
 
 

@@ -123,3 +123,14 @@ def test_evaluation_by_day_matches_single_day_runs(spark, sf001):
         assert (g.n_truth, g.n_detections) == (w.n_truth, w.n_detections)
         for c in ("precision", "recall", "ap50", "ap50_95"):
             assert (g[c] is None and w[c] is None) or g[c] == pytest.approx(w[c])
+
+
+def test_boxes_that_share_many_cells_are_paired_once(spark, monkeypatch):
+    """Pairs are already distinct before the last step, so that none is shuffled several times."""
+    boxes = [(i, 40.0 * i, 25.0 * i, 40.0 * i + size, 25.0 * i + size) for i, size in enumerate((130.0, 60.0, 900.0, 130.0, 64.0, 300.0))]
+    left = spark.createDataFrame([("a", *box) for box in boxes], "g string, l long, bx1 double, by1 double, bx2 double, by2 double")
+    right = left.withColumnRenamed("l", "r")
+    monkeypatch.setattr(type(left), "distinct", lambda frame: frame)
+    pairs = [(row.l, row.r) for row in overlap_candidates(left, right, ["g"], ["l"], ["r"]).collect()]
+    overlapping = {(a[0], b[0]) for a in boxes for b in boxes if a[1] < b[3] and b[1] < a[3] and a[2] < b[4] and b[2] < a[4]}
+    assert len(pairs) == len(set(pairs)) and overlapping <= set(pairs)
