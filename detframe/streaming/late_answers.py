@@ -1,14 +1,15 @@
 """Answer prediction requests while the model's responses arrive as a stream too.
 
-Accepted requests and usable responses meet in state kept per request id.  A request
-without a response gets a timeout row (status 500) when its deadline has passed: by a
-timer, or at once if the request is older than that.  It stays in the state, so its
-response is answered (status 200) however late it comes.  A response may also come
-before its request.
-
-Several responses can answer one request.  The one recorded first counts, of equally
-early ones the greatest text.  If the streams bring a better one later, the answer is
-written again with the next ``revision``.  ``final_answers`` reads the last revision,
+Accepted requests and usable responses are joined on request id, with state that never
+expires on either side.  So a response is answered (status 200) however late it comes,
+and it may also come before its request.
+
+A request gets a timeout row (status 500) when its deadline has passed.  One that is
+older than that when it is read gets the row at once, which needs no state.  Only requests that
+are still within their time are kept with a timer, until it fires or the response is there.
+
+Several responses can answer one request, and each gives a row.  The one recorded first
+counts, of equally early ones the greatest text.  ``final_answers`` reads that one,
 and leaves out timeouts of requests whose answer turned out to be in time.  So its
 rows don't depend on which stream runs ahead, nor on restarts.
 
@@ -69,21 +70,44 @@ def answer_or_wait(timeout_seconds: float = TIMEOUT_SECONDS):
     return step
 
 
+def timeouts(accepted: DataFrame, usable: DataFrame, timeout_seconds: float = TIMEOUT_SECONDS) -> DataFrame:
+    """(request_id, answered, threshold) of requests whose deadline, in ``answered``, has passed.
+
+    Some may have an answer in time that was read later, or long after it was recorded.
+    """
+    allowed = int(timeout_seconds * 1_000_000)
+    # One moment for the whole batch, so that every request is on one side only.
+    now = F.unix_micros(F.current_timestamp())
+    overdue = F.col("received") + allowed <= now
+    at_once = accepted.where(overdue).select("request_id", (F.col("received") + allowed).alias("answered"), "threshold")
+    waiting = accepted.where(~overdue).select(
+        "request_id", "received", "threshold", F.lit(-1).cast("long").alias("responded"), F.lit("").alias("response"))
+    # The step only needs to know that a response is there.
+    recent = usable.where(F.col("responded") + allowed > now).select(
+        "request_id", F.lit(-1).cast("long").alias("received"), F.lit(0.0).alias("threshold"), "responded", F.lit("").alias("response"))
+    timed = waiting.unionByName(recent).groupBy("request_id").applyInPandasWithState(
+        answer_or_wait(timeout_seconds), EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout)
+    return at_once.unionByName(timed.where(F.col("status") == 500).select("request_id", "answered", "threshold"))
+
+
 def answers(requests: DataFrame, objects: DataFrame, responses: DataFrame,
             timeout_seconds: float = TIMEOUT_SECONDS) -> DataFrame:
     """Timeouts and answers, as they become known, of streams of requests and responses."""
     decoded = req.decode_requests(requests, keep=("received_at",))
     accepted = req.validate_requests(decoded, objects).where(F.col("status") == 200).select(
-        "request_id", F.unix_micros("received_at").alias("received"), "threshold",
-        F.lit(-1).cast("long").alias("responded"), F.lit("").alias("response"))
+        "request_id", F.unix_micros("received_at").alias("received"), "threshold")
     usable = responses.where(~det.has_error_key(F.col("response"))).select(
-        "request_id", F.lit(-1).cast("long").alias("received"), F.lit(0.0).alias("threshold"),
-        F.unix_micros("responded_at").alias("responded"), "response")
-    events = accepted.unionByName(usable).groupBy("request_id").applyInPandasWithState(
-        answer_or_wait(timeout_seconds), EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout)
-    counted = det.filter_confidence(det.normalize_detections(events))
+        "request_id", F.unix_micros("responded_at").alias("responded"), "response")
+    answered = accepted.dropDuplicates(["request_id"]).join(
+        usable.withColumnRenamed("request_id", "_id"), F.col("request_id").eqNullSafe(F.col("_id"))).select(
+        "request_id", F.lit(200).alias("status"), F.greatest("received", "responded").alias("answered"), "threshold",
+        "responded", "response")
+    late = timeouts(accepted, usable, timeout_seconds).select(
+        "request_id", F.lit(500).alias("status"), "answered", "threshold",
+        F.lit(None).cast("long").alias("responded"), F.lit(None).cast("string").alias("response"))
+    counted = det.filter_confidence(det.normalize_detections(answered.unionByName(late)))
     return counted.select("request_id", "status", F.timestamp_micros("answered").alias("answered_at"),
-                          F.when(F.col("status") == 200, F.col("n_kept")).cast("int").alias("count"), "revision")
+                          F.when(F.col("status") == 200, F.col("n_kept")).cast("int").alias("count"), "responded", "response")
 
 
 def start(spark: SparkSession, request_landing: str, objects: DataFrame, response_landing: str, out_dir: str,
@@ -105,8 +129,9 @@ def start(spark: SparkSession, request_landing: str, objects: DataFrame, respons
 
 def final_answers(spark: SparkSession, out_dir: str) -> DataFrame:
     """The answers so far: per request a timeout, an answer, or a timeout and a late answer."""
+    counts = F.struct(-F.col("responded"), "response")
     written = spark.read.parquet(out_dir).groupBy("request_id", "status").agg(
-        F.max_by(F.struct("answered_at", "count"), "revision").alias("last"))
+        F.max_by(F.struct("answered_at", "count"), counts).alias("last"))
     both = written.groupBy("request_id").agg(
         F.max(F.when(F.col("status") == 500, F.col("last"))).alias("timeout"),
         F.max(F.when(F.col("status") == 200, F.col("last"))).alias("answer"))
