@@ -158,7 +158,11 @@ def _frequent(counted: DataFrame, keys: list[str], min_count: int, stages: Stage
     The row whose ``row`` is the ``id`` stands for the unit.
     """
     same = Window.partitionBy(*keys)
-    numbered = counted.repartition(*keys).withColumn("row", F.monotonically_increasing_id())
+    # Unit number and count in a block are below 2**31, and travel as one number to keep the shuffle small.
+    packed = counted.select("block", *keys, F.shiftleft("code", 32).bitwiseOR(F.col("count")).alias("_packed"))
+    numbered = packed.repartition(*keys).select(
+        "block", F.shiftright("_packed", 32).alias("code"), *keys, F.col("_packed").bitwiseAND(F.lit(2**32 - 1)).alias("count"),
+        F.monotonically_increasing_id().alias("row"))
     totals = numbered.withColumns({"n": F.sum("count").over(same), "id": F.min("row").over(same)})
     return stages.write(totals.where(F.col("n") >= min_count).drop("count"))
 
@@ -188,7 +192,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4) -
         F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n_words")))
 
     counted = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "w")).select(
-        "block", "lang", "code", F.col("w.words").alias("word"), F.col("w.counts").alias("count"))
+        "block", "lang", F.col("code").cast("long").alias("code"), F.col("w.words").alias("word"), F.col("w.counts").alias("count"))
     frequent = _frequent(counted, ["lang", "word"], min_count, stages)
     none = F.array().cast("array<long>")
     levels = [checkpoint(frequent.where("row = id").select(
