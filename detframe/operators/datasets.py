@@ -18,20 +18,21 @@ from detframe.schemas import CLASS_IDS, RAW_BUCKET
 LABEL_CHUNK_LINES = 4096
 
 
-def image_sizes(objects: DataFrame) -> DataFrame:
-    """Pixel width and height from each object's PNG header bytes."""
+def image_sizes(objects: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Pixel width and height from each object's PNG header bytes; ``keep`` names columns that stay."""
     valid, width, height = png_dimensions(F.col("head"))
-    return objects.select("bucket", "key", valid.alias("valid"), width.alias("img_w"), height.alias("img_h"))
+    return objects.select("bucket", "key", valid.alias("valid"), width.alias("img_w"), height.alias("img_h"), *keep)
 
 
-def sizes_by_image(objects: DataFrame, bucket: str = RAW_BUCKET, prefix: str = "images/", suffix: str = ".png") -> DataFrame:
-    """Valid image sizes keyed by image id, for ``<prefix><image_id><suffix>``."""
-    sized = image_sizes(objects.where(F.col("bucket") == bucket))
+def sizes_by_image(objects: DataFrame, bucket: str = RAW_BUCKET, prefix: str = "images/", suffix: str = ".png",
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid image sizes keyed by image id, for ``<prefix><image_id><suffix>``; ``keep`` names columns that stay."""
+    sized = image_sizes(objects.where(F.col("bucket") == bucket), keep)
     stem = F.expr(f"substring(key, {len(prefix) + 1}, length(key) - {len(prefix) + len(suffix)})")
     keyed = sized.where(F.col("key").startswith(prefix) & F.col("key").endswith(suffix)).withColumn("image_id", stem)
     return keyed.where(F.concat(F.lit(prefix), F.col("image_id"), F.lit(suffix)) == F.col("key")).select(
         "image_id", "key", "valid", F.when(F.col("valid"), F.col("img_w")).alias("img_w"),
-        F.when(F.col("valid"), F.col("img_h")).alias("img_h"),
+        F.when(F.col("valid"), F.col("img_h")).alias("img_h"), *keep,
     )
 
 

@@ -86,7 +86,9 @@ def write_versions(signals: DataFrame, admitted: DataFrame, annotations: DataFra
     sizes = images.groupBy(*VERSION).agg(F.count_if(F.col("split") == "train").alias("train"), F.count_if(F.col("split") == "val").alias("val"))
     so_far = Window.partitionBy("bucket").orderBy("event_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = signals.select(*VERSION).join(sizes, [*VERSION], "left").join(lost, [*VERSION], "left").fillna(0)
-    held = counted.select(*VERSION, (F.col("train") + F.col("val") > 0).alias("adds"),
+    # A version whose images all went to one split has no folder for the other.
+    adds = F.array_compact(F.array(*[F.when(F.col(name) > 0, F.lit(name)) for name in ("train", "val")]))
+    held = counted.select(*VERSION, adds.alias("adds"),
                           *[F.sum(name).over(so_far).alias(name) for name in ("train", "val", "lost")])
     versions = checkpoint(held.withColumn("trainable", F.expr("train > 0 and val > 0 and lost = 0")))
     _write_manifests(versions, dest, class_ids)
@@ -95,17 +97,15 @@ def write_versions(signals: DataFrame, admitted: DataFrame, annotations: DataFra
 
 def _write_manifests(versions: DataFrame, dest: str, class_ids: dict[str, int]) -> None:
     """Write the manifest of every trainable version; the driver sees one row per signal."""
-    folders: dict[str, list[int]] = {}
+    folders: dict[str, dict[str, list[str]]] = {}
     for version in versions.orderBy(*VERSION).collect():
-        parts = folders.setdefault(version["bucket"], [])
-        if version["adds"]:
-            parts.append(version["event_id"])
+        used = folders.setdefault(version["bucket"], {"train": [], "val": []})
+        for split in version["adds"]:
+            used[split].append(f"  - {version['event_id']}/images/{split}")
         if version["trainable"]:
             lines = [f"path: {dest}/{version['bucket']}"]
             for split in ("train", "val"):
-                # A version whose images all went to one split has no folder for the other.
-                used = [f"{part}/images/{split}" for part in parts if files.exists(f"{dest}/{version['bucket']}/{part}/images/{split}")]
-                lines += [f"{split}:", *(f"  - {folder}" for folder in used)]
+                lines += [f"{split}:", *used[split]]
             lines += ["names:", *(f"  {number}: {name}" for name, number in sorted(class_ids.items(), key=lambda item: item[1]))]
             files.write_text_file(f"{dest}/{version['bucket']}/{version['event_id']}/{MANIFEST_NAME}", "\n".join(lines) + "\n")
 

@@ -254,8 +254,7 @@ def prepare_dataset(spark: SparkSession, annotations: DataFrame, objects: DataFr
 
 def head_bytes(objects: DataFrame) -> DataFrame:
     """(image_id, content) with the leading bytes of each stored image, which stand in for its file."""
-    return ds.sizes_by_image(objects).join(objects.select("key", F.col("head").alias("content")), "key").select(
-        "image_id", "content")
+    return ds.sizes_by_image(objects, keep=("head",)).select("image_id", F.col("head").alias("content"))
 
 
 def dataset_preparation(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:

@@ -100,6 +100,24 @@ def _annotations(spark, ids):
     return curate_annotations(lines)
 
 
+def _counted(df):
+    """The frame and a counter of the rows that are read from it."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), seen
+
+
+def test_image_bytes_are_read_once(spark):
+    objects, seen = _counted(_objects(spark, ["000001", "000002"]))
+    assert {row.image_id: row.content for row in ts.head_bytes(objects).collect()} == dict.fromkeys(["000001", "000002"], _png(1280, 384))
+    assert seen.value == 2
+
+
 def test_export_writes_files_and_manifest(spark, tmp_path):
     ids = [f"{i:06d}" for i in range(5)]
     objects = _objects(spark, ids)
