@@ -27,6 +27,10 @@ from detframe.sources import files, sinks, tables
 
 MANIFEST_NAME = "data.yaml"
 
+# The annotation columns that an export reads.
+BOX_COLUMNS = ("image_id", "line_no", "class_name", "x1", "y1", "x2", "y2")
+GEOMETRY_COLUMNS = ("bbox_width", "bbox_height", "center_x_pixels", "center_y_pixels")
+
 log = logging.getLogger(__name__)
 
 
@@ -211,7 +215,9 @@ def build_label_files(spark: SparkSession, root: str) -> DataFrame:
 def export_tables(spark: SparkSession, root: str) -> Export:
     """Export the dataset of a table folder; the jobs below take the result, so that one export serves all."""
     objects = _objects(spark, root)
-    return run_export(spark, curated(spark, root), objects, fresh_dir(spark, "datasets"), content=head_bytes(objects))
+    # The raw lines are parsed once, into a table that all steps read.
+    annotations = checkpoint(curated(spark, root).select(*BOX_COLUMNS, *GEOMETRY_COLUMNS))
+    return run_export(spark, annotations, objects, fresh_dir(spark, "datasets"), content=head_bytes(objects))
 
 
 def export_dataset(spark: SparkSession, root: str, export: Export | None = None) -> DataFrame:

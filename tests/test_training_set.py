@@ -118,6 +118,14 @@ def test_image_bytes_are_read_once(spark):
     assert seen.value == 2
 
 
+def test_export_parses_the_lines_once(spark, sf0001, monkeypatch):
+    annotations = ts.curated(spark, sf0001)
+    counted, seen = _counted(annotations)
+    monkeypatch.setattr(ts, "curated", lambda spark, root: counted)
+    assert ts.validate_dataset(spark, sf0001).count() == 1
+    assert seen.value == annotations.count() > 0
+
+
 def test_export_writes_files_and_manifest(spark, tmp_path):
     ids = [f"{i:06d}" for i in range(5)]
     objects = _objects(spark, ids)
