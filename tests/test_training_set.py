@@ -126,6 +126,22 @@ def test_export_parses_the_lines_once(spark, sf0001, monkeypatch):
     assert seen.value == annotations.count() > 0
 
 
+def test_preparation_renders_label_files_once(spark, tmp_path, monkeypatch):
+    counters, label_bodies = [], ts.label_bodies
+
+    def counted_bodies(*args):
+        bodies, seen = _counted(label_bodies(*args))
+        counters.append(seen)
+        return bodies
+
+    monkeypatch.setattr(ts, "label_bodies", counted_bodies)
+    objects = _objects(spark, ["000001", "000002", "000003"])
+    result, _ = ts.prepare_dataset(spark, _annotations(spark, ["000001", "000002", "000003"]), objects, str(tmp_path),
+                                   content=ts.head_bytes(objects))
+    assert result.status.where("ok and body is not null").count() == 3
+    assert [seen.value for seen in counters] == [3]
+
+
 def test_export_writes_files_and_manifest(spark, tmp_path):
     ids = [f"{i:06d}" for i in range(5)]
     objects = _objects(spark, ids)
